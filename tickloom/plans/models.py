@@ -23,10 +23,11 @@ INTRADAY_KEY = ["symbol", "fetched_at"]
 INTRADAY_FACT_ORDER = ["record_updated_at", "inserted_at", "close"]
 
 
-def daily_clean(daily_prices: DataFrame) -> DataFrame:
-    """Raw daily bars under analytics names and types; filters nothing."""
+def daily_clean(daily_prices: DataFrame, carry=()) -> DataFrame:
+    """Raw daily bars under analytics names and types; filters nothing.
+    ``carry`` names extra columns passed through unchanged."""
     return daily_prices.select(
-        "symbol", "trade_date",
+        *carry, "symbol", "trade_date",
         F.col("open").cast("double").alias("open_price_usd"),
         F.col("high").cast("double").alias("high_price_usd"),
         F.col("low").cast("double").alias("low_price_usd"),
@@ -55,20 +56,27 @@ def daily_metrics(open_, high, low, close) -> dict:
     }
 
 
-def daily_fact(daily_clean_df: DataFrame, sentiment_clean_df: DataFrame) -> DataFrame:
+def daily_fact(daily_clean_df: DataFrame, sentiment_clean_df: DataFrame, carry=(),
+               sentiment_filter=None) -> DataFrame:
     """Each daily bar with that day's sentiment, returns, range and last-update time.
 
     A left join: every bar stays; a repeated sentiment date yields one row per
     sentiment row.  ``record_updated_at`` is the later of the two load times
-    with a missing one read as 1900-01-01, so it is never NULL.
+    with a missing one read as 1900-01-01, so it is never NULL.  ``carry``
+    passes extra daily columns through; ``sentiment_filter`` (over the aliases
+    ``d`` and ``s``) narrows which sentiment rows a bar may meet.
     """
     d = daily_clean_df.alias("d")
     s = sentiment_clean_df.alias("s")
-    joined = d.join(s, F.col("d.trade_date") == F.col("s.trade_date"), "left")
+    cond = F.col("d.trade_date") == F.col("s.trade_date")
+    if sentiment_filter is not None:
+        cond = cond & sentiment_filter
+    joined = d.join(s, cond, "left")
     m = daily_metrics(F.col("d.open_price_usd"), F.col("d.high_price_usd"),
                       F.col("d.low_price_usd"), F.col("d.close_price_usd"))
     floor = epoch_floor()
     return joined.select(
+        *[F.col(f"d.{c}").alias(c) for c in carry],
         F.col("d.symbol").alias("symbol"),
         F.col("d.trade_date").alias("trade_date"),
         "d.open_price_usd", "d.high_price_usd", "d.low_price_usd", "d.close_price_usd",
