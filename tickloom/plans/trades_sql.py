@@ -50,3 +50,10 @@ SELECT symbol, CAST(ts AS DATE) AS trade_date, COUNT(*) AS n_trades,
        SUM(copies) - COUNT(*) AS n_redelivered
 FROM per_id GROUP BY symbol, CAST(ts AS DATE)
 """
+
+# The exactly-once trade table: one row per trade id (copies are identical).
+EXACTLY_ONCE_TRADES_SQL = """
+SELECT trade_id, symbol, ts, price, qty, taker_buy, received_at FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY trade_id ORDER BY received_at) AS k FROM trades)
+WHERE k = 1
+"""
