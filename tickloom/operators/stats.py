@@ -16,10 +16,13 @@ def pearson(x, y) -> Column:
     x = F.col(x) if isinstance(x, str) else x
     y = F.col(y) if isinstance(y, str) else y
     both = x.isNotNull() & y.isNotNull()
+    bx, by = F.when(both, x), F.when(both, y)
     n = F.count(F.when(both, 1))
-    sx = F.stddev_pop(F.when(both, x))
-    sy = F.stddev_pop(F.when(both, y))
-    return F.when((n >= 2) & (sx > 0) & (sy > 0), nan_safe(F.corr(x, y)))
+    sx, sy = F.stddev_pop(bx), F.stddev_pop(by)
+    # Built from covariance and deviations with a guarded division, so a
+    # constant group gives NULL instead of a division-by-zero error.
+    r = F.try_divide(F.covar_pop(bx, by), sx * sy)
+    return F.when((n >= 2) & (sx > 0) & (sy > 0), nan_safe(r))
 
 
 def share_true(c) -> Column:

@@ -32,7 +32,7 @@ def _first_failure(checks: list[tuple[Column, str]]) -> Column:
 def epoch_seconds_to_date(text: Column) -> Column:
     """UTC calendar date of an epoch-seconds value given as text."""
     secs = text.try_cast("bigint")
-    return F.date_from_unix_date(F.floor(secs / 86400).cast("int"))
+    return F.date_from_unix_date(F.floor(secs / 86400).try_cast("int"))
 
 
 # ---------------------------------------------------------------- daily bars
@@ -52,7 +52,7 @@ def decode_bar_downloads(downloads: DataFrame) -> DataFrame:
     return downloads.select(
         "*", reason.alias("reason"), day.alias("trade_date"),
         *[rnd(nan_to_null(c), 2).alias(f"n_{c}") for c in ["open", "high", "low", "close"]],
-        nan_to_null("volume").cast("bigint").alias("n_volume"))
+        nan_to_null("volume").try_cast("bigint").alias("n_volume"))
 
 
 # ------------------------------------------------------------------ klines
@@ -92,10 +92,10 @@ def decode_polls(polls: DataFrame) -> DataFrame:
         rnd(k(1), 2).alias("open"), rnd(k(2), 2).alias("high"),
         rnd(k(3), 2).alias("low"), rnd(k(4), 2).alias("close"),
         rnd(volume, 6).alias("volume_base"), rnd(k(7), 2).alias("volume_quote"),
-        F.get(first, 8).try_cast("double").cast("bigint").alias("trades"),
+        F.get(first, 8).try_cast("double").try_cast("bigint").alias("trades"),
         rnd(taker, 6).alias("taker_buy_volume"), rnd(k(10), 2).alias("taker_buy_quote"),
         F.when(volume > 0, rnd(taker / volume, 6)).alias("taker_buy_ratio"),
-        last_cap.cast("bigint").alias("market_cap_usd"))
+        last_cap.try_cast("bigint").alias("market_cap_usd"))
 
 
 SNAPSHOT_ROW = ["poll_id", "symbol", "fetched_at", "snapshot_date", "snapshot_hour", "open",
