@@ -279,3 +279,26 @@ def test_empty_source_is_an_error(spark):
     df = spark.createDataFrame([], "fetched_at timestamp_ntz")
     r = q.freshness(df, "s", "fetched_at", 36, 72, "2024-03-01 00:00:00").collect()[0]
     assert r.max_fetched_at is None and r.status == "error"
+
+
+def test_strict_load_fails_on_a_rejected_record(spark):
+    rejects = spark.createDataFrame([("kline_polls", 7, "X", None, "kline_empty")],
+                                    "source string, record_id bigint, symbol string, "
+                                    "fetched_at timestamp_ntz, reason string")
+    with pytest.raises(Exception, match="rejected landed record kline_polls 7"):
+        ingest.fail_on_rejects(rejects)
+    ingest.fail_on_rejects(rejects.limit(0))
+
+
+def test_load_creates_an_absent_target(spark, data_dir, tmp_path):
+    import os
+    import shutil
+    root = tmp_path / "landing"
+    root.mkdir()
+    # Only the download log lands; the daily price table does not exist yet.
+    shutil.copy(os.path.join(data_dir, "odd", "bar_downloads.parquet"),
+                root / "bar_downloads.parquet")
+    out = ingest.load_daily_prices(spark, str(root))
+    keys = out.groupBy("symbol", "trade_date").count()
+    assert out.count() > 0 and keys.filter("count > 1").count() == 0
+    assert out.filter(F.col("inserted_at") != to_ntz("2026-03-01 00:00:00")).count() == 0

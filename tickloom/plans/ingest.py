@@ -18,7 +18,7 @@ from tickloom.operators.dedupe import distinct_ids, greatest_per_key
 from tickloom.operators.upsert import upsert
 from tickloom.plans.jobs import NIGHTLY_AS_OF
 from tickloom.sources import payloads as p
-from tickloom.sources.tables import publish, read_table
+from tickloom.sources.tables import publish, read_table, read_table_or_empty
 from tickloom.session import fresh_dir
 
 DAILY_KEY = ["symbol", "trade_date"]
@@ -67,20 +67,35 @@ def merge_daily(target: DataFrame, downloads: DataFrame, as_of,
                   {"inserted_at": as_of_literal(as_of)})
 
 
-def _load_daily(spark: SparkSession, root: str, as_of, date_range=None) -> DataFrame:
+def fail_on_rejects(rejects: DataFrame) -> None:
+    """Strict loads: fail the job, on the executors, if any record is rejected."""
+    message = F.concat(F.lit("rejected landed record "), F.col("source"), F.lit(" "),
+                       F.col("record_id").cast("string"), F.lit(": "), F.col("reason"))
+    rejects.select(F.raise_error(message)).write.format("noop").mode("overwrite").save()
+
+
+def _quarantine(spark: SparkSession, rejects: DataFrame, name: str, strict: bool) -> None:
+    if strict:
+        fail_on_rejects(rejects)
+    publish(rejects, spark, name)
+
+
+def _load_daily(spark: SparkSession, root: str, as_of, date_range=None,
+                strict: bool = False) -> DataFrame:
     downloads = read_table(spark, root, "bar_downloads")
-    target = read_table(spark, root, "daily_prices")
-    publish(bar_rejects(downloads), spark, "bar_downloads_quarantine")
+    target = read_table_or_empty(spark, root, "daily_prices")
+    _quarantine(spark, bar_rejects(downloads), "bar_downloads_quarantine", strict)
     return publish(merge_daily(target, downloads, as_of, date_range), spark, "daily_prices")
 
 
-def load_daily_prices(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF) -> DataFrame:
-    return _load_daily(spark, root, as_of)
+def load_daily_prices(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF,
+                      strict: bool = False) -> DataFrame:
+    return _load_daily(spark, root, as_of, strict=strict)
 
 
 def backfill_daily_prices(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF,
-                          date_range=BACKFILL_RANGE) -> DataFrame:
-    return _load_daily(spark, root, as_of, date_range)
+                          date_range=BACKFILL_RANGE, strict: bool = False) -> DataFrame:
+    return _load_daily(spark, root, as_of, date_range, strict)
 
 
 def daily_prices_at(downloads: DataFrame, at) -> DataFrame:
@@ -152,10 +167,11 @@ def sentiment_fallback_audit(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(off, F.lit(0)).cast("int").alias("days_off"))
 
 
-def load_fear_greed(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF) -> DataFrame:
+def load_fear_greed(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF,
+                    strict: bool = False) -> DataFrame:
     responses = read_table(spark, root, "fng_responses")
-    target = read_table(spark, root, "fear_greed")
-    publish(sentiment_rejects(responses), spark, "fng_responses_quarantine")
+    target = read_table_or_empty(spark, root, "fear_greed")
+    _quarantine(spark, sentiment_rejects(responses), "fng_responses_quarantine", strict)
     publish(sentiment_fallback_audit(spark, root), spark, "fng_fallback_log")
     return publish(merge_sentiment(target, responses, as_of_literal(as_of)), spark, "fear_greed")
 
@@ -174,10 +190,10 @@ def decode_snapshots(polls: DataFrame, inserted_at: Column) -> DataFrame:
 
 
 def load_market_snapshots(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF,
-                          target: str | None = None) -> DataFrame:
+                          target: str | None = None, strict: bool = False) -> DataFrame:
     """Append decoded polls to the snapshot table (partitioned by day)."""
     polls = read_table(spark, root, "kline_polls")
-    publish(poll_rejects(polls), spark, "kline_polls_quarantine")
+    _quarantine(spark, poll_rejects(polls), "kline_polls_quarantine", strict)
     rows = decode_snapshots(polls, as_of_literal(as_of))
     path = target or fresh_dir(spark, "market_snapshots")
     # Append mode creates the table on first use.  The rebalance lets adaptive

@@ -28,6 +28,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def read_table_or_empty(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Scan a raw table, or an empty one with its declared schema when the
+    table does not exist yet (a first load creates it when it publishes)."""
+    if table_exists(spark, table_path(root, name)):
+        return read_table(spark, root, name)
+    return spark.createDataFrame([], SCHEMAS[name])
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the cluster file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
