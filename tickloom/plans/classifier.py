@@ -122,3 +122,9 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
                  F.avg((F.col("rolling_direction") == F.col("actual_direction")).cast("double"))
                  .alias("rolling_hit_rate")))
 
+
+
+def classifier_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out hit rate of the classifier against the rolling forecast's
+    direction, per symbol, over the same test days."""
+    return held_out_accuracy(direction_classifier(spark, root))

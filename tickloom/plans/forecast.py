@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import as_of_literal, direction, rnd, safe_div
 from tickloom.operators.dedupe import greatest_per_key
-from tickloom.plans.models import DAILY_FACT_ORDER, DAILY_KEY
+from tickloom.plans.models import DAILY_FACT_ORDER
 
 MODEL_NAME = "rolling_7_record_avg_return_multi_day_forecast"
 LOOKBACK = 7

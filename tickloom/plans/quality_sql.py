@@ -3,7 +3,7 @@
 
 from tickloom.functions.columns import SENTIMENT_LABELS
 from tickloom.plans.quality_jobs import TEST_SUITE
-from tickloom.plans.sql_equivalents import _DAILY_FACT_CTES, _FORECAST_ALL
+from tickloom.plans.sql_equivalents import _FORECAST_ALL
 
 _LABELS = ", ".join("'" + v + "'" for v in SENTIMENT_LABELS)
 

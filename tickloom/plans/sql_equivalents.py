@@ -188,7 +188,7 @@ TRAILING_WINDOW_SUMMARY_SQL = _with(_DAILY_FACT_CTES + "," + _FACT_BY_KEY_CTE, "
 SELECT symbol, CAST(window_days AS INTEGER) AS window_days, n_days, mean_day_return,
        mean_intraday_range, mean_fear_greed_value, first_close, last_close,
        (last_close - first_close) / NULLIF(first_close, 0) * 100 AS price_change_pct
-FROM g""").replace("\n, w AS", ", w AS").replace(")\n, w AS", "), w AS")
+FROM g""")
 
 PRICE_VS_FORECAST_SQL = _with(_FORECAST_ALL, """
 SELECT symbol, prediction_date, day_ahead, predicted_close, actual_realtime_close FROM forecast_v""")

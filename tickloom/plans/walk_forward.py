@@ -126,3 +126,19 @@ def walk_forward_forecast(spark: SparkSession, root: str) -> DataFrame:
     return walk_forward(read_table(spark, root, "bar_downloads"),
                         read_table(spark, root, "fear_greed"),
                         read_table(spark, root, "kline_polls"))
+
+
+def walk_forward_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of the forecasts as they were published, per symbol and
+    horizon (comparable with the accuracy of the rebuilt forecasts)."""
+    scored = walk_forward_forecast(spark, root)
+    validated = F.col("actual_close").isNotNull()
+    abs_err = F.abs(F.col("actual_close") - F.col("predicted_close"))
+    return (scored.groupBy("symbol", "day_ahead")
+            .agg(F.count(F.lit(1)).alias("n_forecasts"),
+                 F.count_if(validated).alias("n_validated"),
+                 F.avg(F.when(validated, abs_err)).alias("mae_usd"),
+                 F.avg(F.when(validated, safe_div(abs_err, F.col("predicted_close")) * 100))
+                 .alias("mape_pct"),
+                 F.avg(F.when(validated, F.col("direction_match").cast("double")))
+                 .alias("direction_hit_rate")))

@@ -1,4 +1,6 @@
 """Typed raw tables, landed payloads and the readers / writers for them."""
 
-from tickloom.sources.schemas import SCHEMAS  # noqa: F401
-from tickloom.sources.tables import publish, read_table, table_path  # noqa: F401
+from tickloom.sources.schemas import SCHEMAS
+from tickloom.sources.tables import publish, read_table, table_path
+
+__all__ = ["SCHEMAS", "publish", "read_table", "table_path"]
