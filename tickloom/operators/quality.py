@@ -1,9 +1,9 @@
 """Data tests: each returns the violating rows, or counts of them.
 
-Row rules (not null, value range, price consistency, accepted values) of one
-relation are evaluated together in a single aggregation pass; uniqueness needs
-one grouped count per key.  ``rule_report`` runs every rule independently, so
-one failing rule never hides another.
+The row-counting rules (not null, value range, price consistency) and the
+uniqueness rule of one relation are evaluated together in one grouped pass
+(``rule_report``); every rule gets its own count, so one failing rule never
+hides another.
 """
 
 from __future__ import annotations
@@ -88,25 +88,47 @@ class Rule:
         return None
 
 
+def _entry(r: Rule, failures: Column) -> Column:
+    return F.struct(F.lit(r.relation).alias("relation"), F.lit(r.rule).alias("rule"),
+                    F.lit(r.column_name).alias("column_name"),
+                    F.coalesce(failures, F.lit(0)).cast("bigint").alias("failures"))
+
+
 def rule_report(df: DataFrame, rules: list[Rule]) -> DataFrame:
-    """(relation, rule, column_name, failures, status) for rules on one relation."""
-    row_rules = [r for r in rules if r.failure_count() is not None]
-    parts = []
-    if row_rules:
-        entries = [F.struct(F.lit(r.relation).alias("relation"), F.lit(r.rule).alias("rule"),
-                            F.lit(r.column_name).alias("column_name"),
-                            r.failure_count().cast("bigint").alias("failures"))
-                   for r in row_rules]
-        parts.append(df.agg(F.array(*entries).alias("_r"))
-                     .select(F.inline("_r")))
-    for r in rules:
-        if r.rule == "unique":
-            parts.append(check_unique(df, r.columns).agg(F.count(F.lit(1)).alias("failures"))
-                         .select(F.lit(r.relation).alias("relation"), F.lit(r.rule).alias("rule"),
-                                 F.lit(r.column_name).alias("column_name"), "failures"))
+    """(relation, rule, column_name, failures, status) for rules on one relation.
+
+    Row-counting rules and the uniqueness rule come out of one pass: rows are
+    grouped by the uniqueness key (partially on the map side), each group
+    carries its row count and its share of every row rule, and a final
+    aggregation adds them up.  Key groups with a NULL part never count as
+    repeats.  Accepted-value rules count distinct values, which cannot be
+    added up across groups, so each is its own distinct aggregation
+    (distributed by value, never gathered into one task).
+    """
+    uniques = [r for r in rules if r.rule == "unique"]
+    counted = [r for r in rules if r.rule in ("not_null", "range", "ohlc")]
+    distinct = [r for r in rules if r.rule == "accepted_values"]
+    if len(uniques) > 1:
+        raise ValueError("one uniqueness rule per relation")
+    keys = uniques[0].columns if uniques else []
+    grouped = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[r.failure_count().alias(f"_p{i}") for i, r in enumerate(counted)])
+    totals = [F.sum(f"_p{i}").alias(f"_t{i}") for i in range(len(counted))]
+    entries = [_entry(r, F.col(f"_t{i}")) for i, r in enumerate(counted)]
+    if uniques:
+        complete = F.lit(True)
+        for k in keys:
+            complete = complete & F.col(k).isNotNull()
+        totals.append(F.count_if(complete & (F.col("_n") > 1)).alias("_tu"))
+        entries.append(_entry(uniques[0], F.col("_tu")))
+    parts = [grouped.agg(*totals).select(F.inline(F.array(*entries)))] if entries else []
+    for r in distinct:
+        parts.append(df.agg(r.failure_count().alias("_d"))
+                     .select(F.inline(F.array(_entry(r, F.col("_d"))))))
     out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 

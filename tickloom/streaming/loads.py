@@ -59,6 +59,8 @@ def stream_snapshots(spark: SparkSession, landing: str, sink: str, quarantine: s
                              "poll_id", "landed_at")
 
     def batch(df: DataFrame, batch_id: int) -> None:
+        if df.isEmpty():
+            return
         decoded = p.decode_polls(df).persist()
         _write_snapshot_batch(decoded, sink, quarantine, batch_id)
         decoded.unpersist()
@@ -122,6 +124,8 @@ def stream_daily_prices(spark: SparkSession, landing: str, table_path: str, quar
     downloads = read_landing(spark, landing, BAR_DOWNLOADS, files_per_batch)
 
     def batch(df: DataFrame, batch_id: int) -> None:
+        if df.isEmpty():
+            return
         ingest.bar_rejects(df).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         winners = ingest.latest_bars(ingest.valid_bars(df))
         merged = ordered_upsert(table.before(batch_id), winners, ingest.DAILY_KEY,
@@ -139,6 +143,8 @@ def stream_fear_greed(spark: SparkSession, landing: str, table_path: str, quaran
     responses = read_landing(spark, landing, FNG_RESPONSES, files_per_batch)
 
     def batch(df: DataFrame, batch_id: int) -> None:
+        if df.isEmpty():
+            return
         ingest.sentiment_rejects(df).write.mode("overwrite").parquet(
             f"{quarantine}/batch_id={batch_id}")
         winners = ingest.sentiment_choices(df).select(
@@ -181,6 +187,8 @@ def stream_forecast_refresh(spark: SparkSession, landing: str, snapshot_sink: st
     table = VersionedTable(spark, forecast_path, None)
 
     def batch(df: DataFrame, batch_id: int) -> None:
+        if df.isEmpty():
+            return
         decoded = p.decode_polls(df).persist()
         _write_snapshot_batch(decoded, snapshot_sink, quarantine, batch_id)
         decoded.unpersist()

@@ -45,7 +45,10 @@ def _event_time_trades(spark: SparkSession, landing: str, files_per_batch: int)
 
 
 def _replace_rows(table: VersionedTable, keys, batch_id: int, updated: DataFrame) -> None:
-    """Replace the rows of the updated keys in the result table."""
+    """Replace the rows of the updated keys in the result table (a batch that
+    changed nothing writes no version)."""
+    if updated.isEmpty():
+        return
     base = table.before(batch_id)
     kept = base.join(updated.select(*keys), keys, "left_anti") if base is not None else None
     table.write(updated if kept is None else kept.unionByName(updated), batch_id)
