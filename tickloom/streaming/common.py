@@ -69,3 +69,59 @@ class VersionedTable:
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/{VERSION_PREFIX}{batch_id}")
+
+
+class KeyedDeltaTable:
+    """A table with a unique key, kept as per-batch deltas (merge on read).
+
+    Each micro-batch writes only the rows it changed, under
+    ``deltas/batch_id=<id>`` (a replayed batch overwrites its own delta).  The
+    current table is the newest row of every key across the latest compacted
+    base and the deltas after it; ``compact`` folds the deltas into a new base
+    so reads stay proportional to the table, not to its history of batches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys, schema: T.StructType):
+        self.spark, self.path, self.keys, self.schema = spark, path.rstrip("/"), list(keys), schema
+
+    def _subdirs(self, folder: str, prefix: str) -> list[int]:
+        root_path = f"{self.path}/{folder}"
+        if not table_exists(self.spark, root_path):
+            return []
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(root_path)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return sorted(int(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(root)
+                      if st.isDirectory() and st.getPath().getName().startswith(prefix))
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.path}/deltas/batch_id={batch_id}")
+
+    def current(self) -> DataFrame:
+        from pyspark.sql import functions as F
+        from tickloom.operators.dedupe import greatest_per_key
+        bases = self._subdirs("base", VERSION_PREFIX)
+        since = bases[-1] if bases else -1
+        frames = []
+        if bases:
+            frames.append(self.spark.read.schema(self.schema)
+                          .parquet(f"{self.path}/base/{VERSION_PREFIX}{since}")
+                          .withColumn("batch_id", F.lit(since)))
+        if self._subdirs("deltas", "batch_id="):
+            deltas = (self.spark.read.schema(T.StructType(
+                list(self.schema.fields) + [T.StructField("batch_id", T.LongType())]))
+                .parquet(f"{self.path}/deltas").filter(F.col("batch_id") > since))
+            frames.append(deltas)
+        if not frames:
+            return self.spark.createDataFrame([], self.schema)
+        rows = frames[0]
+        for f in frames[1:]:
+            rows = rows.unionByName(f)
+        return greatest_per_key(rows, self.keys, ["batch_id"]).drop("batch_id")
+
+    def compact(self) -> None:
+        """Fold every delta so far into a new base version."""
+        deltas = self._subdirs("deltas", "batch_id=")
+        if deltas:
+            self.current().write.mode("overwrite").parquet(
+                f"{self.path}/base/{VERSION_PREFIX}{deltas[-1]}")

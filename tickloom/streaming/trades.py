@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tickloom.plans import trades as tp
 from tickloom.sources.schemas import TRADES
-from tickloom.streaming.common import VersionedTable, read_landing, run_available
+from tickloom.streaming.common import KeyedDeltaTable, read_landing, run_available
 
 # Re-delivered trades arrive within this much arrival time of the first copy.
 REDELIVERY_WINDOW = "1 hour"
@@ -44,14 +44,10 @@ def _event_time_trades(spark: SparkSession, landing: str, files_per_batch: int)
             .filter(~F.isnan("price")))
 
 
-def _replace_rows(table: VersionedTable, keys, batch_id: int, updated: DataFrame) -> None:
-    """Replace the rows of the updated keys in the result table (a batch that
-    changed nothing writes no version)."""
-    if updated.isEmpty():
-        return
-    base = table.before(batch_id)
-    kept = base.join(updated.select(*keys), keys, "left_anti") if base is not None else None
-    table.write(updated if kept is None else kept.unionByName(updated), batch_id)
+def _replace_rows(table: KeyedDeltaTable, batch_id: int, updated: DataFrame) -> None:
+    """Record the bars a batch changed; they replace those keys on read."""
+    if not updated.isEmpty():
+        table.write(updated, batch_id)
 
 
 BAR_SCHEMA = T.StructType([
@@ -63,26 +59,27 @@ BAR_SCHEMA = T.StructType([
 
 
 def stream_trade_daily_bars(spark: SparkSession, landing: str, table_path: str,
-                            checkpoint: str, files_per_batch: int = 1) -> VersionedTable:
+                            checkpoint: str, files_per_batch: int = 1) -> KeyedDeltaTable:
     """Daily bars kept up to date from the feed.
 
     The aggregation state lives in the checkpoint, one entry per (symbol,
     day), and is released once the watermark passes the day; each batch
-    emits the bars it changed, which replace those rows of the result table.
+    emits the bars it changed, which are written as that batch's delta and
+    replace those rows of the result table on read.
     """
     trades = _event_time_trades(spark, landing, files_per_batch)
     bars = (trades.withColumn("trade_date", F.to_date("ts"))
             .groupBy("symbol", "trade_date", F.window("_event", "1 day"))
             .agg(*tp._bar_aggs()))
-    table = VersionedTable(spark, table_path, BAR_SCHEMA)
     keys = ["symbol", "trade_date"]
+    table = KeyedDeltaTable(spark, table_path, keys, BAR_SCHEMA)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         updated = df.select(*keys, "open", "high", "low", "close", "volume_base", "volume_quote",
                             "trade_count", "taker_buy_base",
                             tp.taker_ratio("taker_buy_base", "volume_base")
                             .alias("taker_buy_ratio"))
-        _replace_rows(table, keys, batch_id, updated)
+        _replace_rows(table, batch_id, updated)
 
     run_available(bars.writeStream.outputMode("update").foreachBatch(batch), checkpoint)
     return table
@@ -101,7 +98,7 @@ CANDLE_SCHEMA = T.StructType([
 
 def stream_trade_day_to_date(spark: SparkSession, landing: str, table_path: str,
                              checkpoint: str, files_per_batch: int = 1,
-                             hours=tp.SNAPSHOT_HOURS) -> VersionedTable:
+                             hours=tp.SNAPSHOT_HOURS) -> KeyedDeltaTable:
     """4-hourly day-to-date candles kept up to date from the feed; a late
     trade revises every candle of its day from its slot onwards."""
     hours = sorted(hours)
@@ -121,8 +118,8 @@ def stream_trade_day_to_date(spark: SparkSession, landing: str, table_path: str,
                     F.count(F.lit(1)).alias("trades"),
                     F.sum(F.when(taker, F.col("qty")).otherwise(0.0)).alias("taker_buy_volume"),
                     F.sum(F.when(taker, notional).otherwise(0.0)).alias("taker_buy_quote")))
-    table = VersionedTable(spark, table_path, CANDLE_SCHEMA)
     keys = ["symbol", "snapshot_date", "snapshot_hour"]
+    table = KeyedDeltaTable(spark, table_path, keys, CANDLE_SCHEMA)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         fetched = (F.col("snapshot_date").cast("timestamp_ntz")
@@ -133,7 +130,7 @@ def stream_trade_day_to_date(spark: SparkSession, landing: str, table_path: str,
             "volume_quote", F.col("trades").cast("bigint"), "taker_buy_volume",
             "taker_buy_quote", tp.taker_ratio("taker_buy_volume", "volume_base")
             .alias("taker_buy_ratio"))
-        _replace_rows(table, keys, batch_id, updated)
+        _replace_rows(table, batch_id, updated)
 
     run_available(candles.writeStream.outputMode("update").foreachBatch(batch), checkpoint)
     return table
