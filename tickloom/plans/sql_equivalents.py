@@ -182,8 +182,8 @@ TRAILING_WINDOW_SUMMARY_SQL = _with(_DAILY_FACT_CTES + "," + _FACT_BY_KEY_CTE, "
   g AS (SELECT symbol, window_days, COUNT(*) AS n_days, AVG(day_return_pct) AS mean_day_return,
                AVG(intraday_range_pct) AS mean_intraday_range,
                AVG(fear_greed_value) AS mean_fear_greed_value,
-               ARG_MIN(close_price_usd, trade_date) AS first_close,
-               ARG_MAX(close_price_usd, trade_date) AS last_close
+               ARG_MIN_NULL(close_price_usd, trade_date) AS first_close,
+               ARG_MAX_NULL(close_price_usd, trade_date) AS last_close
         FROM x GROUP BY symbol, window_days)
 SELECT symbol, CAST(window_days AS INTEGER) AS window_days, n_days, mean_day_return,
        mean_intraday_range, mean_fear_greed_value, first_close, last_close,
