@@ -83,3 +83,11 @@ def buy_pressure(ratio) -> Column:
         expr = (F.when(ratio >= threshold, label) if expr is None
                 else expr.when(ratio >= threshold, label))
     return expr.otherwise(STRONG_SELL)
+
+
+def utc_instant(c) -> Column:
+    """The instant of a zone-less UTC wall-clock timestamp, whatever the
+    session time zone (watermarks and event-time windows need instants)."""
+    c = col_(c)
+    return F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
+                            F.extract(F.lit("SECOND"), c), F.lit("UTC"))

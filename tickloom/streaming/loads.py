@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickloom.functions.columns import utc_instant
 from tickloom.plans import forecast as fc
 from tickloom.plans import ingest, models
 from tickloom.sources import payloads as p
@@ -29,7 +30,7 @@ def _processing_time() -> Column:
 def _unique_arrivals(stream: DataFrame, id_col: str, arrival_col: str) -> DataFrame:
     """Drop re-delivered copies of an id, across batches and restarts; the
     dedupe state of an id is released once arrivals move past the window."""
-    return (stream.withColumn("_arrival", F.col(arrival_col).cast("timestamp"))
+    return (stream.withColumn("_arrival", utc_instant(arrival_col))
             .withWatermark("_arrival", REDELIVERY_WINDOW)
             .dropDuplicatesWithinWatermark([id_col])
             .drop("_arrival"))

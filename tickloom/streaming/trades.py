@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickloom.functions.columns import utc_instant
 from tickloom.plans import trades as tp
 from tickloom.sources.schemas import TRADES
 from tickloom.streaming.common import KeyedDeltaTable, read_landing, run_available
@@ -25,7 +26,7 @@ def stream_trades_dedup(spark: SparkSession, landing: str, sink: str, checkpoint
     of an id is released once arrivals are a window past its first copy.
     """
     trades = read_landing(spark, landing, TRADES, files_per_batch)
-    unique = (trades.withColumn("_arrival", F.col("received_at").cast("timestamp"))
+    unique = (trades.withColumn("_arrival", utc_instant("received_at"))
               .withWatermark("_arrival", REDELIVERY_WINDOW)
               .dropDuplicatesWithinWatermark(["trade_id"])
               .drop("_arrival"))
@@ -38,7 +39,7 @@ def _event_time_trades(spark: SparkSession, landing: str, files_per_batch: int)
     """Trades with re-deliveries dropped and NaN prices left out, watermarked
     on trade time with room for the latest arrivals."""
     trades = read_landing(spark, landing, TRADES, files_per_batch)
-    return (trades.withColumn("_event", F.col("ts").cast("timestamp"))
+    return (trades.withColumn("_event", utc_instant("ts"))
             .withWatermark("_event", LATENESS_ALLOWANCE)
             .dropDuplicatesWithinWatermark(["trade_id"])
             .filter(~F.isnan("price")))
