@@ -1,10 +1,13 @@
 """Bars, day-to-date candles and lateness figures from the raw trade feed.
 
 The feed is at-least-once: a re-delivered trade is an exact copy with the same
-``trade_id``.  Deduplication hashes on ``trade_id`` (uniform, whatever the
-symbol mix), so a hot symbol never lands in one task; the per-(symbol, day)
-aggregation that follows is partial on the map side, so the second shuffle
-only carries one pre-aggregated row per (task, symbol, day).
+``trade_id``.  Deduplication is a hash aggregation over the row itself
+(uniform, whatever the symbol mix), so a hot symbol never lands in one task;
+the per-(symbol, day) aggregation that follows is partial on the map side, so
+the second shuffle only carries one pre-aggregated row per (task, symbol,
+day).  Open and close pick the price of the first and last trade through one
+numeric ordering key, so every aggregation buffer is fixed-width and all of
+it runs as hash aggregation, with no sort of the trade table.
 """
 
 from __future__ import annotations
@@ -12,8 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import rnd, safe_div
-from tickloom.operators.dedupe import distinct_ids
+from tickloom.functions.columns import rnd, safe_div, utc_instant
 from tickloom.sources.tables import read_table
 
 # Snapshot hours of the 4-hourly day-to-date candles.
@@ -21,13 +23,19 @@ SNAPSHOT_HOURS = [4, 8, 12, 16, 20]
 LATE_AFTER_SECONDS = 300
 
 
+TRADE_COLUMNS = ["trade_id", "symbol", "ts", "price", "qty", "taker_buy"]
+
+
 def clean_trades(trades: DataFrame) -> DataFrame:
-    """One row per trade_id, trades with a NaN price left out."""
-    return distinct_ids(trades, "trade_id").filter(~F.isnan("price"))
+    """One row per trade_id (copies are identical rows), NaN prices left out."""
+    return trades.select(*TRADE_COLUMNS).distinct().filter(~F.isnan("price"))
 
 
 def _order() -> Column:
-    return F.struct("ts", "trade_id")
+    """(ts, trade_id) as one decimal: trade-time microseconds, then the id."""
+    micros = F.unix_micros(utc_instant("ts")).cast("decimal(38,0)")
+    shift = F.lit(str(10 ** 19)).cast("decimal(38,0)")
+    return micros * shift + F.col("trade_id").cast("decimal(38,0)")
 
 
 def _bar_aggs(prefix_taker: str = "taker_buy_base") -> list[Column]:
@@ -79,12 +87,13 @@ def day_to_date_candles(trades: DataFrame, hours=SNAPSHOT_HOURS) -> DataFrame:
     per_slot = (clean_trades(trades)
                 .withColumn("snapshot_date", F.to_date("ts"))
                 .withColumn("slot", slot)
+                .withColumn("_key", _order())
                 .filter(F.col("slot") < len(hours))
                 .groupBy("symbol", "snapshot_date", "slot")
-                .agg(F.min_by(F.struct("price"), _order()).alias("first"),
-                     F.min(_order()).alias("first_key"),
-                     F.max_by(F.struct("price"), _order()).alias("last"),
-                     F.max(_order()).alias("last_key"),
+                .agg(F.min_by("price", "_key").alias("first_price"),
+                     F.min("_key").alias("first_key"),
+                     F.max_by("price", "_key").alias("last_price"),
+                     F.max("_key").alias("last_key"),
                      F.max("price").alias("high"), F.min("price").alias("low"),
                      F.sum("qty").alias("volume_base"), F.sum(notional).alias("volume_quote"),
                      F.count(F.lit(1)).alias("trades"),
@@ -94,9 +103,9 @@ def day_to_date_candles(trades: DataFrame, hours=SNAPSHOT_HOURS) -> DataFrame:
     fanned = per_slot.withColumn(
         "snapshot_hour", F.explode(F.slice(hours_arr, F.col("slot") + 1, len(hours))))
     candles = (fanned.groupBy("symbol", "snapshot_date", "snapshot_hour")
-               .agg(F.min_by("first.price", "first_key").alias("open"),
+               .agg(F.min_by("first_price", "first_key").alias("open"),
                     F.max("high").alias("high"), F.min("low").alias("low"),
-                    F.max_by("last.price", "last_key").alias("close"),
+                    F.max_by("last_price", "last_key").alias("close"),
                     F.sum("volume_base").alias("volume_base"),
                     F.sum("volume_quote").alias("volume_quote"),
                     F.sum("trades").alias("trades"),
@@ -114,10 +123,10 @@ def day_to_date_candles(trades: DataFrame, hours=SNAPSHOT_HOURS) -> DataFrame:
 def late_trades(trades: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Per (symbol, UTC day of ts): distinct trades, how many arrived late and
     how late, and how many re-deliveries came in."""
-    per_id = (trades.groupBy("trade_id")
-              .agg(F.first("symbol").alias("symbol"), F.first("ts").alias("ts"),
-                   F.first("received_at").alias("received_at"),
-                   F.count(F.lit(1)).alias("copies")))
+    # Copies are identical rows, so grouping by the columns used keeps one
+    # row per trade and counts its deliveries (a hash aggregation).
+    per_id = (trades.groupBy("trade_id", "symbol", "ts", "received_at")
+              .agg(F.count(F.lit(1)).alias("copies")))
     delay_us = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_at"))
     return (per_id.withColumn("trade_date", F.to_date("ts"))
             .groupBy("symbol", "trade_date")

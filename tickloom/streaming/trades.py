@@ -110,7 +110,7 @@ def stream_trade_day_to_date(spark: SparkSession, landing: str, table_path: str,
                           F.explode(F.filter(hours_arr, lambda h: F.hour("ts") < h))))
     taker = F.coalesce(F.col("taker_buy"), F.lit(False))
     notional = F.col("price") * F.col("qty")
-    order = F.struct("ts", "trade_id")
+    order = tp._order()
     candles = (fanned.groupBy("symbol", "snapshot_date", "snapshot_hour",
                               F.window("_event", "1 day"))
                .agg(F.min_by("price", order).alias("open"), F.max("price").alias("high"),
