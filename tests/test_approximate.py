@@ -7,7 +7,7 @@ import pytest
 
 from tickloom.plans import analysis, classifier, models, trades, walk_forward
 from tickloom.plans import forecast as fc
-from tickloom.plans.jobs import _daily_fact
+from tickloom.plans.jobs import read_daily_fact
 from tickloom.sources.tables import read_table
 
 
@@ -38,7 +38,7 @@ def test_trade_size_quantiles(spark, data_dir):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_return_quantiles(spark, data_dir, scale):
     root = os.path.join(data_dir, scale)
-    fact = _daily_fact(spark, root)
+    fact = read_daily_fact(spark, root)
     by_label = {}
     for r in fact.collect():
         if r.day_return_pct is not None:

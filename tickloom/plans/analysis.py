@@ -10,7 +10,7 @@ from tickloom.operators.dedupe import greatest_per_key
 from tickloom.operators.gaps import calendar, date_gaps
 from tickloom.plans import forecast as fc
 from tickloom.plans import models
-from tickloom.plans.jobs import _daily_fact, _intraday_fact
+from tickloom.plans.jobs import read_daily_fact, read_intraday_fact
 from tickloom.sources.tables import read_table
 
 QUANTILE_ACCURACY = 20000
@@ -33,12 +33,12 @@ def return_quantiles(fact: DataFrame, by, qs, names) -> DataFrame:
 
 
 def return_quantiles_by_sentiment(spark: SparkSession, root: str) -> DataFrame:
-    return return_quantiles(_daily_fact(spark, root), ["fear_greed_label"],
+    return return_quantiles(read_daily_fact(spark, root), ["fear_greed_label"],
                             [0.05, 0.25, 0.5, 0.75, 0.95], ["p05", "p25", "p50", "p75", "p95"])
 
 
 def symbol_return_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    fact = models.daily_fact_by_key(_daily_fact(spark, root))
+    fact = models.daily_fact_by_key(read_daily_fact(spark, root))
     return return_quantiles(fact, ["symbol"], [0.01, 0.05, 0.5, 0.95, 0.99],
                             ["p01", "p05", "p50", "p95", "p99"])
 
@@ -62,7 +62,7 @@ def linear_fit(df: DataFrame, by, x: str, y: str) -> DataFrame:
 
 
 def sentiment_return_regression(spark: SparkSession, root: str) -> DataFrame:
-    fact = models.daily_fact_by_key(_daily_fact(spark, root))
+    fact = models.daily_fact_by_key(read_daily_fact(spark, root))
     return linear_fit(fact, ["symbol"], "fear_greed_value", "day_return_pct")
 
 
@@ -70,7 +70,7 @@ def snapshot_vs_daily_close(spark: SparkSession, root: str) -> DataFrame:
     """Last intraday close of each day against the daily bar's close."""
     daily = greatest_per_key(read_table(spark, root, "daily_prices"),
                              ["symbol", "trade_date"], ["fetched_at", "close"])
-    snap = fc.latest_snapshot_per_day(_intraday_fact(spark, root))
+    snap = fc.latest_snapshot_per_day(read_intraday_fact(spark, root))
     j = daily.alias("d").join(
         snap.alias("s"),
         (F.col("d.symbol") == F.col("s.symbol")) & (F.col("d.trade_date") == F.col("s.snapshot_date")))
@@ -126,8 +126,8 @@ def accuracy_aggs(actual, predicted, predicted_dir, base_close):
 def forecast_accuracy_by_horizon(spark: SparkSession, root: str) -> DataFrame:
     """Every 1-5 day forecast of every base scored against that date's last
     snapshot, summarised per symbol and horizon."""
-    allf = fc.forecast_all_horizons(_daily_fact(spark, root))
-    snaps = fc.latest_snapshot_per_day(_intraday_fact(spark, root))
+    allf = fc.forecast_all_horizons(read_daily_fact(spark, root))
+    snaps = fc.latest_snapshot_per_day(read_intraday_fact(spark, root))
     scored = _score(allf, snaps, ["symbol"], "prediction_date")
     return (scored.groupBy("symbol", "day_ahead")
             .agg(*accuracy_aggs(F.col("actual"), F.col("predicted_close"),
@@ -137,7 +137,7 @@ def forecast_accuracy_by_horizon(spark: SparkSession, root: str) -> DataFrame:
 def forecast_lookback_sweep(spark: SparkSession, root: str, lookbacks=LOOKBACKS) -> DataFrame:
     """Next-day forecast accuracy per symbol for several trailing-mean
     lookbacks, from one window pass and one join for all lookbacks."""
-    eligible = fc.eligible_days(_daily_fact(spark, root))
+    eligible = fc.eligible_days(read_daily_fact(spark, root))
     w = fc.series_window()
     rn = F.row_number().over(w)
     means = F.array(*[F.struct(F.lit(n).alias("lookback"),
@@ -152,7 +152,7 @@ def forecast_lookback_sweep(spark: SparkSession, root: str, lookbacks=LOOKBACKS)
                      F.col("close_price_usd").alias("base_close"),
                      (F.col("close_price_usd") * (1 + F.col("_l.m"))).alias("predicted"),
                      direction(F.col("_l.m"), F.lit(0.0)).alias("predicted_direction")))
-    snaps = fc.latest_snapshot_per_day(_intraday_fact(spark, root))
+    snaps = fc.latest_snapshot_per_day(read_intraday_fact(spark, root))
     scored = _score(bases, snaps, ["symbol"], "prediction_date")
     aggs = accuracy_aggs(F.col("actual"), F.col("predicted"), F.col("predicted_direction"),
                          F.col("base_close"))

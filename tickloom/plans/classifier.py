@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import direction
 from tickloom.plans import forecast as fc
-from tickloom.plans.jobs import _daily_fact
+from tickloom.plans.jobs import read_daily_fact
 
 FEATURES = ["fear_greed_value", "intraday_range_pct", "log_volume", "day_return_pct",
             "trailing_mean_return"]
@@ -108,7 +108,7 @@ def direction_predictions(fact: DataFrame) -> DataFrame:
 
 
 def direction_classifier(spark: SparkSession, root: str) -> DataFrame:
-    return direction_predictions(_daily_fact(spark, root))
+    return direction_predictions(read_daily_fact(spark, root))
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tickloom.operators.scd2 import as_of_view, empty_history, scd2_apply, versi
 from tickloom.plans import forecast as fc
 from tickloom.plans import models
 from tickloom.plans.ingest import valid_bars
-from tickloom.plans.jobs import NIGHTLY_AS_OF, _daily_fact, _intraday_fact
+from tickloom.plans.jobs import NIGHTLY_AS_OF, read_daily_fact, read_intraday_fact
 from tickloom.sources.tables import publish, read_table
 
 # Run clocks of the two sample history runs (the nightly build and the next night).
@@ -32,7 +32,7 @@ DAILY_FACT_COLUMNS = ["symbol", "trade_date", "open_price_usd", "high_price_usd"
 def daily_fact_history(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF) -> DataFrame:
     """Advance the stored daily history by one run and publish the result."""
     history = read_table(spark, root, "daily_history")
-    current = models.daily_fact_by_key(_daily_fact(spark, root))
+    current = models.daily_fact_by_key(read_daily_fact(spark, root))
     nxt = scd2_apply(history, current.select(*DAILY_FACT_COLUMNS), models.DAILY_KEY,
                      "record_updated_at", as_of)
     return publish(nxt, spark, "daily_history")
@@ -49,7 +49,7 @@ def _runs(spark: SparkSession, name: str, current: DataFrame, keys, clocks) -> D
 
 def intraday_fact_history(spark: SparkSession, root: str,
                           clocks=(NIGHTLY_AS_OF, SECOND_RUN_AS_OF)) -> DataFrame:
-    current = models.intraday_fact_by_key(_intraday_fact(spark, root))
+    current = models.intraday_fact_by_key(read_intraday_fact(spark, root))
     return _runs(spark, "intraday_history", current, models.INTRADAY_KEY, clocks)
 
 
@@ -57,7 +57,7 @@ def forecast_history(spark: SparkSession, root: str,
                      clocks=(NIGHTLY_AS_OF, SECOND_RUN_AS_OF)) -> DataFrame:
     """History of the forecast table across rebuilds, each run rebuilding the
     forecast with its own clock."""
-    fact, intraday = _daily_fact(spark, root), _intraday_fact(spark, root)
+    fact, intraday = read_daily_fact(spark, root), read_intraday_fact(spark, root)
     keys = ["symbol", "prediction_date"]
     history = None
     for clock in clocks:

@@ -18,18 +18,21 @@ from tickloom.sources.tables import read_table
 NIGHTLY_AS_OF = "2026-03-01 00:00:00"
 
 
-def _daily_fact(spark: SparkSession, root: str) -> DataFrame:
+def read_daily_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The daily fact over the raw tables under ``root`` (lazy)."""
     return models.daily_fact(
         models.daily_clean(read_table(spark, root, "daily_prices")),
         models.fear_greed_clean(read_table(spark, root, "fear_greed")))
 
 
-def _intraday_fact(spark: SparkSession, root: str) -> DataFrame:
+def read_intraday_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The intraday fact over the raw snapshot table under ``root`` (lazy)."""
     return models.intraday_fact(read_table(spark, root, "market_snapshots"))
 
 
-def _forecast(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF) -> DataFrame:
-    return fc.forecast_validation(_daily_fact(spark, root), _intraday_fact(spark, root), as_of)
+def read_forecast(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF) -> DataFrame:
+    """The forecast validation table as of ``as_of`` (lazy)."""
+    return fc.forecast_validation(read_daily_fact(spark, root), read_intraday_fact(spark, root), as_of)
 
 
 def daily_clean(spark: SparkSession, root: str) -> DataFrame:
@@ -47,43 +50,43 @@ def fear_greed_clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_daily_fact(spark: SparkSession, root: str) -> DataFrame:
-    return _daily_fact(spark, root)
+    return read_daily_fact(spark, root)
 
 
 def build_intraday_fact(spark: SparkSession, root: str) -> DataFrame:
-    return _intraday_fact(spark, root)
+    return read_intraday_fact(spark, root)
 
 
 def build_forecast_validation(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF) -> DataFrame:
-    return _forecast(spark, root, as_of)
+    return read_forecast(spark, root, as_of)
 
 
 def trailing_mean_return(spark: SparkSession, root: str, lookback: int = fc.LOOKBACK) -> DataFrame:
-    eligible = fc.eligible_days(_daily_fact(spark, root))
+    eligible = fc.eligible_days(read_daily_fact(spark, root))
     name = f"trailing_mean_return_{lookback}"
     return fc.with_trailing_mean(eligible, lookback, name=name).select(
         "symbol", "trade_date", "record_number", "day_return_pct", name)
 
 
 def latest_snapshot_per_day(spark: SparkSession, root: str) -> DataFrame:
-    return fc.latest_snapshot_per_day(_intraday_fact(spark, root))
+    return fc.latest_snapshot_per_day(read_intraday_fact(spark, root))
 
 
 def forecast_all_horizons(spark: SparkSession, root: str) -> DataFrame:
-    return fc.forecast_all_horizons(_daily_fact(spark, root))
+    return fc.forecast_all_horizons(read_daily_fact(spark, root))
 
 
 def market_kpis(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF) -> DataFrame:
-    fact = models.daily_fact_by_key(_daily_fact(spark, root))
-    return reports.market_kpis(fact, _forecast(spark, root, as_of))
+    fact = models.daily_fact_by_key(read_daily_fact(spark, root))
+    return reports.market_kpis(fact, read_forecast(spark, root, as_of))
 
 
 def trailing_window_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.trailing_window_summary(models.daily_fact_by_key(_daily_fact(spark, root)))
+    return reports.trailing_window_summary(models.daily_fact_by_key(read_daily_fact(spark, root)))
 
 
 def price_vs_forecast(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF) -> DataFrame:
-    return reports.price_vs_forecast(_forecast(spark, root, as_of))
+    return reports.price_vs_forecast(read_forecast(spark, root, as_of))
 
 
 def recent_price_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -91,7 +94,7 @@ def recent_price_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_error_over_time(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF) -> DataFrame:
-    return reports.forecast_error_over_time(_forecast(spark, root, as_of))
+    return reports.forecast_error_over_time(read_forecast(spark, root, as_of))
 
 
 def sentiment_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -99,21 +102,21 @@ def sentiment_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sentiment_vs_returns(spark: SparkSession, root: str) -> DataFrame:
-    return reports.sentiment_vs_returns(_daily_fact(spark, root))
+    return reports.sentiment_vs_returns(read_daily_fact(spark, root))
 
 
 def returns_by_sentiment(spark: SparkSession, root: str) -> DataFrame:
-    return reports.returns_by_sentiment(_daily_fact(spark, root))
+    return reports.returns_by_sentiment(read_daily_fact(spark, root))
 
 
 def forecast_error_by_pressure(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF) -> DataFrame:
-    return reports.forecast_error_by_pressure(_forecast(spark, root, as_of))
+    return reports.forecast_error_by_pressure(read_forecast(spark, root, as_of))
 
 
 def forecast_direction_confusion(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF) -> DataFrame:
-    return reports.forecast_direction_confusion(_forecast(spark, root, as_of))
+    return reports.forecast_direction_confusion(read_forecast(spark, root, as_of))
 
 
 def forecast_accuracy_by_sentiment(spark: SparkSession, root: str,
                                    as_of=NIGHTLY_AS_OF) -> DataFrame:
-    return reports.forecast_accuracy_by_sentiment(_forecast(spark, root, as_of))
+    return reports.forecast_accuracy_by_sentiment(read_forecast(spark, root, as_of))

@@ -31,21 +31,22 @@ def clean_trades(trades: DataFrame) -> DataFrame:
     return trades.select(*TRADE_COLUMNS).distinct().filter(~F.isnan("price"))
 
 
-def _order() -> Column:
+def trade_order_key() -> Column:
     """(ts, trade_id) as one decimal: trade-time microseconds, then the id."""
     micros = F.unix_micros(utc_instant("ts")).cast("decimal(38,0)")
     shift = F.lit(str(10 ** 19)).cast("decimal(38,0)")
     return micros * shift + F.col("trade_id").cast("decimal(38,0)")
 
 
-def _bar_aggs(prefix_taker: str = "taker_buy_base") -> list[Column]:
+def bar_aggregates(prefix_taker: str = "taker_buy_base") -> list[Column]:
+    """OHLCV, trade count and taker-buy totals of a group of trades."""
     taker = F.coalesce(F.col("taker_buy"), F.lit(False))
     notional = F.col("price") * F.col("qty")
     return [
-        F.min_by("price", _order()).alias("open"),
+        F.min_by("price", trade_order_key()).alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
-        F.max_by("price", _order()).alias("close"),
+        F.max_by("price", trade_order_key()).alias("close"),
         F.sum("qty").alias("volume_base"),
         F.sum(notional).alias("volume_quote"),
         F.count(F.lit(1)).alias("trade_count"),
@@ -61,7 +62,7 @@ def taker_ratio(taker: str, volume: str) -> Column:
 def daily_bars(trades: DataFrame) -> DataFrame:
     """One OHLCV bar per (symbol, UTC day of ts) with taker-buy totals."""
     bars = (clean_trades(trades).withColumn("trade_date", F.to_date("ts"))
-            .groupBy("symbol", "trade_date").agg(*_bar_aggs()))
+            .groupBy("symbol", "trade_date").agg(*bar_aggregates()))
     return bars.select("symbol", "trade_date", "open", "high", "low", "close", "volume_base",
                        "volume_quote", "trade_count", "taker_buy_base",
                        taker_ratio("taker_buy_base", "volume_base").alias("taker_buy_ratio"))
@@ -87,7 +88,7 @@ def day_to_date_candles(trades: DataFrame, hours=SNAPSHOT_HOURS) -> DataFrame:
     per_slot = (clean_trades(trades)
                 .withColumn("snapshot_date", F.to_date("ts"))
                 .withColumn("slot", slot)
-                .withColumn("_key", _order())
+                .withColumn("_key", trade_order_key())
                 .filter(F.col("slot") < len(hours))
                 .groupBy("symbol", "snapshot_date", "slot")
                 .agg(F.min_by("price", "_key").alias("first_price"),

@@ -71,7 +71,7 @@ def stream_trade_daily_bars(spark: SparkSession, landing: str, table_path: str,
     trades = _event_time_trades(spark, landing, files_per_batch)
     bars = (trades.withColumn("trade_date", F.to_date("ts"))
             .groupBy("symbol", "trade_date", F.window("_event", "1 day"))
-            .agg(*tp._bar_aggs()))
+            .agg(*tp.bar_aggregates()))
     keys = ["symbol", "trade_date"]
     table = KeyedDeltaTable(spark, table_path, keys, BAR_SCHEMA)
 
@@ -110,7 +110,7 @@ def stream_trade_day_to_date(spark: SparkSession, landing: str, table_path: str,
                           F.explode(F.filter(hours_arr, lambda h: F.hour("ts") < h))))
     taker = F.coalesce(F.col("taker_buy"), F.lit(False))
     notional = F.col("price") * F.col("qty")
-    order = tp._order()
+    order = tp.trade_order_key()
     candles = (fanned.groupBy("symbol", "snapshot_date", "snapshot_hour",
                               F.window("_event", "1 day"))
                .agg(F.min_by("price", order).alias("open"), F.max("price").alias("high"),
