@@ -103,3 +103,37 @@ def test_nightly_build_builds_everything_on_clean_tables(spark, data_dir, tmp_pa
     assert {r.status for r in build.values()} == {"built"}
     assert all(r.failed_tests == 0 and r.row_count > 0 for r in build.values())
     assert build["daily_clean"].row_count == daily.count()
+
+
+def _brute_force_forecasts(bars):
+    """{(symbol, base_date, day_ahead): predicted close} from one bar per day."""
+    import math
+    out = {}
+    for symbol, rows in bars.groupby("symbol"):
+        rows = rows.sort_values("trade_date")
+        rows = rows[rows["open"] != 0]
+        rets = list((rows["close"] - rows["open"]) / rows["open"])
+        dates, closes = list(rows["trade_date"]), list(rows["close"])
+        for i in range(7, len(rows)):
+            m = sum(rets[i - 7:i]) / 7
+            for k in range(1, 6):
+                out[(symbol, dates[i], k)] = closes[i] * math.pow(1 + m, k)
+    return out
+
+
+def test_correction_impact_matches_brute_force(spark, data_dir):
+    from tickloom.plans import ingest
+    root = os.path.join(data_dir, "sf0.01")
+    bars = ingest.valid_bars(spark.read.parquet(os.path.join(root, "bar_downloads.parquet")))
+    pdf = bars.toPandas().sort_values(["fetched_at", "download_id"])
+    first = pdf.groupby(["symbol", "trade_date"], as_index=False).first()
+    latest = pdf.groupby(["symbol", "trade_date"], as_index=False).last()
+    a, b = _brute_force_forecasts(first), _brute_force_forecasts(latest)
+    got = {r.symbol: r for r in walk_forward.correction_impact(spark, root).collect()}
+    for symbol in got:
+        keys = [k for k in a if k[0] == symbol and k in b]
+        changes = [abs(b[k] - a[k]) / a[k] * 100 for k in keys]
+        assert got[symbol].n_forecasts == len(keys)
+        assert got[symbol].mean_abs_change_pct == pytest.approx(sum(changes) / len(changes),
+                                                                rel=1e-6)
+        assert got[symbol].max_abs_change_pct == pytest.approx(max(changes), rel=1e-6)

@@ -142,3 +142,38 @@ def walk_forward_accuracy(spark: SparkSession, root: str) -> DataFrame:
                  .alias("mape_pct"),
                  F.avg(F.when(validated, F.col("direction_match").cast("double")))
                  .alias("direction_hit_rate")))
+
+
+def _bars_by(downloads: DataFrame, pick) -> DataFrame:
+    """One normalized bar per (symbol, day) from the chosen download, shaped
+    as the raw daily price table (first-load time = first fetch)."""
+    bars = valid_bars(downloads)
+    values = ["open", "high", "low", "close", "volume", "fetched_at"]
+    return (bars.groupBy("symbol", "trade_date")
+            .agg(pick(F.struct(*values), F.struct("fetched_at", "download_id")).alias("_b"),
+                 F.min("fetched_at").alias("inserted_at"))
+            .select("symbol", "trade_date", *[F.col(f"_b.{c}").alias(c) for c in values],
+                    "inserted_at"))
+
+
+def correction_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol, how far the rolling forecasts move when provider
+    corrections replace the first-loaded bars: the same bases and horizons
+    forecast from each day's first download and from its latest download."""
+    downloads = read_table(spark, root, "bar_downloads")
+    senti = models.fear_greed_clean(read_table(spark, root, "fear_greed"))
+    keys = ["symbol", "base_date", "day_ahead"]
+
+    def forecasts(pick, name):
+        fact = models.daily_fact(models.daily_clean(_bars_by(downloads, pick)), senti)
+        return fc.forecast_all_horizons(fact).select(*keys, F.col("predicted_close").alias(name))
+
+    both = forecasts(F.min_by, "first_loaded").join(forecasts(F.max_by, "corrected"), keys)
+    change_pct = F.abs(safe_div(F.col("corrected") - F.col("first_loaded"),
+                                F.col("first_loaded"))) * 100
+    return (both.withColumn("_change_pct", change_pct)
+            .groupBy("symbol")
+            .agg(F.count(F.lit(1)).alias("n_forecasts"),
+                 F.count_if(F.col("corrected") != F.col("first_loaded")).alias("n_changed"),
+                 F.avg("_change_pct").alias("mean_abs_change_pct"),
+                 F.max("_change_pct").alias("max_abs_change_pct")))
