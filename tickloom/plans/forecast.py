@@ -114,13 +114,24 @@ def latest_snapshot_per_day(intraday: DataFrame, keys=("symbol",)) -> DataFrame:
                          "n_snapshots")
 
 
+def kept_forecasts(fact: DataFrame, lookback: int = LOOKBACK, horizon: int = HORIZON,
+                   keys=("symbol",)) -> DataFrame:
+    """The forecasts kept per prediction date (the daily side of validation)."""
+    keys = list(keys)
+    return kept_horizons(forecast_bases(eligible_days(fact, keys), lookback, keys), horizon)
+
+
 def forecast_validation(fact: DataFrame, intraday: DataFrame, as_of,
                         lookback: int = LOOKBACK, horizon: int = HORIZON,
                         keys=("symbol",)) -> DataFrame:
     """The forecast-versus-realtime table, one row per (keys, prediction_date)."""
+    return score_forecasts(kept_forecasts(fact, lookback, horizon, keys), intraday, as_of, keys)
+
+
+def score_forecasts(kept: DataFrame, intraday: DataFrame, as_of, keys=("symbol",)) -> DataFrame:
+    """Score kept forecasts against each prediction date's last snapshot."""
     keys = list(keys)
-    bases = forecast_bases(eligible_days(fact, keys), lookback, keys)
-    f = kept_horizons(bases, horizon).alias("f")
+    f = kept.alias("f")
     a = latest_snapshot_per_day(intraday, keys).alias("a")
     cond = [F.col(f"f.{k}") == F.col(f"a.{k}") for k in keys]
     cond.append(F.col("f.prediction_date") == F.col("a.snapshot_date"))

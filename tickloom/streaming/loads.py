@@ -181,10 +181,18 @@ def stream_forecast_refresh(spark: SparkSession, landing: str, snapshot_sink: st
                             daily_prices: DataFrame, fear_greed: DataFrame,
                             snapshots: DataFrame, files_per_batch: int = 1):
     """Append each batch's decoded polls, then rebuild the forecast table whole
-    from the daily inputs and every snapshot so far."""
+    from the daily inputs and every snapshot so far.
+
+    The daily side (bases and the horizons they keep) does not change while
+    the stream runs, so it is built once per start and written next to the
+    forecast versions; each batch only rescores it against the snapshots.
+    """
     polls = _unique_arrivals(read_landing(spark, landing, KLINE_POLLS, files_per_batch),
                              "poll_id", "landed_at")
     fact = models.daily_fact(models.daily_clean(daily_prices), models.fear_greed_clean(fear_greed))
+    kept_path = f"{forecast_path.rstrip('/')}/kept_forecasts"
+    fc.kept_forecasts(fact).write.mode("overwrite").parquet(kept_path)
+    kept = spark.read.parquet(kept_path)
     table = VersionedTable(spark, forecast_path, None)
 
     def batch(df: DataFrame, batch_id: int) -> None:
@@ -196,7 +204,7 @@ def stream_forecast_refresh(spark: SparkSession, landing: str, snapshot_sink: st
         appended = spark.read.parquet(snapshot_sink).select(*snapshots.columns)
         intraday = models.intraday_fact(snapshots.unionByName(appended))
         clock = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        table.write(fc.forecast_validation(fact, intraday, clock), batch_id)
+        table.write(fc.score_forecasts(kept, intraday, clock), batch_id)
 
     run_available(polls.writeStream.foreachBatch(batch), checkpoint)
     return table
