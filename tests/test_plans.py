@@ -29,3 +29,15 @@ def test_scans_prune_columns_and_push_filters(spark, data_dir):
 def test_trade_bars_aggregate_partially_before_shuffle(spark, data_dir):
     plan = _plan(trades.trade_daily_bars(spark, os.path.join(data_dir, "sf0.01")))
     assert plan.count("Aggregate") >= 4
+
+
+def test_command_line_runs_a_job(data_dir, tmp_path):
+    import subprocess
+    import sys
+    out = tmp_path / "kpis"
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    done = subprocess.run(
+        [sys.executable, "-m", "tickloom", "market_kpis", os.path.join(data_dir, "sf0.001"),
+         "--out", str(out)], cwd=repo, capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert any(p.suffix == ".parquet" for p in out.iterdir())
