@@ -302,3 +302,12 @@ def test_load_creates_an_absent_target(spark, data_dir, tmp_path):
     keys = out.groupBy("symbol", "trade_date").count()
     assert out.count() > 0 and keys.filter("count > 1").count() == 0
     assert out.filter(F.col("inserted_at") != to_ntz("2026-03-01 00:00:00")).count() == 0
+
+
+def test_reading_without_a_date_is_a_fallback(spark):
+    payload = '{"data":[{"value":"55","value_classification":"Greed","timestamp":"soon"}]}'
+    responses = spark.createDataFrame(
+        [(1, day(3), T(2024, 1, 4), payload)],
+        "request_id bigint, target_date date, fetched_at timestamp_ntz, payload string")
+    r = ingest.fallback_audit(responses).collect()[0]
+    assert (r.fng_value, r.item_date, r.is_fallback, r.days_off) == (55, None, True, None)

@@ -159,12 +159,18 @@ def merge_sentiment(target: DataFrame, responses: DataFrame, inserted_at: Column
 
 
 def sentiment_fallback_audit(spark: SparkSession, root: str) -> DataFrame:
-    choices = sentiment_choices(read_table(spark, root, "fng_responses"))
-    off = F.datediff("item_date", "target_date")
+    """For each requested day, the reading chosen and whether it is a fallback."""
+    return fallback_audit(read_table(spark, root, "fng_responses"))
+
+
+def fallback_audit(responses: DataFrame) -> DataFrame:
+    choices = sentiment_choices(responses)
+    # A reading without a usable date is a fallback whose offset is unknown.
+    fallback = ~F.col("item_date").eqNullSafe(F.col("target_date"))
+    off = F.when(fallback, F.datediff("item_date", "target_date")).otherwise(0)
     return choices.select(
         "target_date", "request_id", "fetched_at", "fng_value", "fng_label", "item_date",
-        (F.col("item_date") != F.col("target_date")).alias("is_fallback"),
-        F.coalesce(off, F.lit(0)).cast("int").alias("days_off"))
+        fallback.alias("is_fallback"), off.cast("int").alias("days_off"))
 
 
 def load_fear_greed(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF,
@@ -172,7 +178,7 @@ def load_fear_greed(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF,
     responses = read_table(spark, root, "fng_responses")
     target = read_table_or_empty(spark, root, "fear_greed")
     _quarantine(spark, sentiment_rejects(responses), "fng_responses_quarantine", strict)
-    publish(sentiment_fallback_audit(spark, root), spark, "fng_fallback_log")
+    publish(fallback_audit(responses), spark, "fng_fallback_log")
     return publish(merge_sentiment(target, responses, as_of_literal(as_of)), spark, "fear_greed")
 
 

@@ -101,8 +101,9 @@ win AS (
 
 SENTIMENT_FALLBACK_AUDIT_SQL = "WITH " + _SENTIMENT.strip() + """
 SELECT target_date, request_id, fetched_at, TRY_CAST(v AS INTEGER) AS fng_value, lbl AS fng_label,
-       item_date, item_date <> target_date AS is_fallback,
-       CAST(COALESCE(item_date - target_date, 0) AS INTEGER) AS days_off
+       item_date, item_date IS DISTINCT FROM target_date AS is_fallback,
+       CAST(CASE WHEN item_date IS DISTINCT FROM target_date THEN item_date - target_date
+                 ELSE 0 END AS INTEGER) AS days_off
 FROM win"""
 
 LOAD_FEAR_GREED_SQL = "WITH " + _SENTIMENT.strip() + """
