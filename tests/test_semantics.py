@@ -311,3 +311,19 @@ def test_reading_without_a_date_is_a_fallback(spark):
         "request_id bigint, target_date date, fetched_at timestamp_ntz, payload string")
     r = ingest.fallback_audit(responses).collect()[0]
     assert (r.fng_value, r.item_date, r.is_fallback, r.days_off) == (55, None, True, None)
+
+
+def test_wide_provider_frame_becomes_long_bars(spark):
+    # Made-up provider frame with one column group per ticker.
+    wide = spark.createDataFrame(
+        [("2024-01-02", T(2024, 1, 3), 1.0, 2.0, 0.5, 1.5, 10.0, 7.0, 8.0, 6.0, 7.5, 20.0)],
+        "Date string, fetched timestamp_ntz, Open_AAA double, High_AAA double, "
+        "Low_AAA double, Close_AAA double, Volume_AAA double, BBB_Open double, "
+        "BBB_High double, BBB_Low double, BBB_Close double, BBB_Volume double")
+    long = {r.symbol: r for r in p.bars_from_wide(wide, "Date", "fetched").collect()}
+    assert set(long) == {"AAA", "BBB"}
+    assert (long["AAA"].open, long["AAA"].close, long["AAA"].volume) == (1.0, 1.5, 10.0)
+    assert (long["BBB"].high, long["BBB"].low, long["BBB"].bar_date) == (8.0, 6.0, "2024-01-02")
+    decoded = p.decode_bar_downloads(p.bars_from_wide(wide, "Date", "fetched")
+                                     .withColumn("download_id", F.lit(1)))
+    assert decoded.filter(F.col("reason").isNotNull()).count() == 0

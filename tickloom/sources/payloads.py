@@ -138,3 +138,40 @@ def decode_sentiment(responses: DataFrame) -> DataFrame:
         F.col("_item.value").try_cast("int").alias("fng_value"),
         F.col("_item.value_classification").alias("fng_label"),
         item_date.alias("item_date"))
+
+
+# ------------------------------------------------------- wide provider files
+
+BAR_FIELDS = ["open", "high", "low", "close", "volume"]
+
+
+def bars_from_wide(df: DataFrame, date_col: str, fetched_col: str, separator: str = "_",
+                   fields=BAR_FIELDS) -> DataFrame:
+    """Turn a provider frame with one column group per ticker (``Open_X``,
+    ``High_X``, ... or ``X_Open`` after flattening a two-level header) into one
+    row per (ticker, day), shaped like the landed download log.
+
+    Column names are matched case-insensitively; the ticker is whatever the
+    separator leaves beside the field name.  One ``stack`` per row: no shuffle.
+    """
+    by_ticker: dict[str, dict[str, str]] = {}
+    for name in df.columns:
+        if separator not in name:
+            continue
+        head, tail = name.split(separator, 1)
+        if head.lower() in fields:
+            by_ticker.setdefault(tail, {})[head.lower()] = name
+        else:
+            last_head, last_tail = name.rsplit(separator, 1)
+            if last_tail.lower() in fields:
+                by_ticker.setdefault(last_head, {})[last_tail.lower()] = name
+    rows = []
+    for ticker, cols in sorted(by_ticker.items()):
+        values = [F.col(cols[f]).cast("double") if f in cols else F.lit(None).cast("double")
+                  for f in fields]
+        rows.append(F.struct(F.lit(ticker).alias("symbol"),
+                             *[v.alias(f) for v, f in zip(values, fields)]))
+    return (df.select(F.col(date_col).cast("string").alias("bar_date"),
+                      F.col(fetched_col).alias("fetched_at"),
+                      F.explode(F.array(*rows)).alias("_bar"))
+            .select("_bar.symbol", "bar_date", *[f"_bar.{f}" for f in fields], "fetched_at"))
