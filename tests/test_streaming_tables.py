@@ -35,3 +35,13 @@ def test_versions_build_on_the_newest_older_version(spark, tmp_path):
     table.write(spark.createDataFrame([("a", 2)], SCHEMA), 1)
     assert _rows(table.before(1)) == [("a", 1)]
     assert _rows(table.latest()) == [("a", 2)]
+
+
+def test_ensure_table_creates_once(spark, tmp_path):
+    from tickloom.sources.schemas import DAILY_PRICES
+    from tickloom.sources.tables import ensure_table
+    path = str(tmp_path / "daily_prices")
+    first = ensure_table(spark, path, "daily_prices")
+    assert first.count() == 0 and first.schema == DAILY_PRICES
+    again = ensure_table(spark, path, "daily_prices")
+    assert again.count() == 0 and again.schema == DAILY_PRICES
