@@ -327,3 +327,13 @@ def test_wide_provider_frame_becomes_long_bars(spark):
     decoded = p.decode_bar_downloads(p.bars_from_wide(wide, "Date", "fetched")
                                      .withColumn("download_id", F.lit(1)))
     assert decoded.filter(F.col("reason").isNotNull()).count() == 0
+
+
+def test_snapshot_load_is_idempotent(spark, data_dir, tmp_path):
+    import os
+    root = os.path.join(data_dir, "odd")
+    target = str(tmp_path / "snapshots")
+    first = ingest.load_market_snapshots(spark, root, target=target).count()
+    again = ingest.load_market_snapshots(spark, root, target=target)
+    assert again.count() == first
+    assert again.groupBy("poll_id").count().filter("count > 1").count() == 0

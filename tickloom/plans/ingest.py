@@ -18,7 +18,7 @@ from tickloom.operators.dedupe import distinct_ids, greatest_per_key
 from tickloom.operators.upsert import upsert
 from tickloom.plans.jobs import NIGHTLY_AS_OF
 from tickloom.sources import payloads as p
-from tickloom.sources.tables import publish, read_table, read_table_or_empty
+from tickloom.sources.tables import publish, read_table, read_table_or_empty, table_exists
 from tickloom.session import fresh_dir
 
 DAILY_KEY = ["symbol", "trade_date"]
@@ -195,13 +195,29 @@ def decode_snapshots(polls: DataFrame, inserted_at: Column) -> DataFrame:
     return p.snapshot_rows(p.decode_polls(distinct_ids(polls, "poll_id")), inserted_at)
 
 
+def new_polls_only(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Drop decoded polls already in the snapshot table at ``path``.
+
+    Only the days being loaded are read: the semi join on the partition
+    column lets dynamic partition pruning skip every other day of the table.
+    """
+    if not table_exists(spark, path):
+        return rows
+    existing = (spark.read.parquet(path).select("poll_id", "snapshot_date")
+                .join(rows.select("snapshot_date").distinct(), "snapshot_date", "left_semi"))
+    return rows.join(existing, ["poll_id", "snapshot_date"], "left_anti")
+
+
 def load_market_snapshots(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF,
                           target: str | None = None, strict: bool = False) -> DataFrame:
-    """Append decoded polls to the snapshot table (partitioned by day)."""
+    """Append decoded polls to the snapshot table (partitioned by day).
+
+    Polls already in the table are skipped, so rerunning a load appends
+    nothing twice."""
     polls = read_table(spark, root, "kline_polls")
     _quarantine(spark, poll_rejects(polls), "kline_polls_quarantine", strict)
-    rows = decode_snapshots(polls, as_of_literal(as_of))
     path = target or fresh_dir(spark, "market_snapshots")
+    rows = new_polls_only(spark, decode_snapshots(polls, as_of_literal(as_of)), path)
     # Append mode creates the table on first use.  The rebalance lets adaptive
     # execution write about one file per day without funnelling a large day
     # into a single task.
