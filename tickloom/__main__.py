@@ -16,6 +16,7 @@ from tickloom.session import build_session
 
 
 def main(argv=None) -> None:
+    """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="tickloom", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("root")

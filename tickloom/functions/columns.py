@@ -28,6 +28,7 @@ EPOCH_FLOOR = "1900-01-01 00:00:00"
 
 
 def col_(c) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -44,6 +45,7 @@ def as_of_literal(as_of) -> Column:
 
 
 def epoch_floor() -> Column:
+    """The stand-in for a missing load time (1900-01-01)."""
     return to_ntz(EPOCH_FLOOR)
 
 
@@ -63,6 +65,7 @@ def safe_div(num, den) -> Column:
 
 
 def nan_to_null(c) -> Column:
+    """NaN turned into NULL, other values kept."""
     c = col_(c)
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 

@@ -17,6 +17,7 @@ from tickloom.functions.columns import as_of_literal
 
 
 def null_violation(cols) -> Column:
+    """True when any of ``cols`` is NULL."""
     return F.greatest(*[F.col(c).isNull() for c in cols]) if len(cols) > 1 else F.col(cols[0]).isNull()
 
 
@@ -36,6 +37,7 @@ def check_unique(df: DataFrame, keys) -> DataFrame:
 
 
 def accepted_violation(col: str, values) -> Column:
+    """True for a non-NULL value outside ``values`` (exact match)."""
     c = F.col(col)
     return c.isNotNull() & ~c.isin(*values)
 
@@ -56,6 +58,7 @@ def ohlc_violation(o="open", h="high", low="low", c="close") -> Column:
 
 
 def range_violation(col: str, lo, hi) -> Column:
+    """True for a value outside [lo, hi]; NULL never flags."""
     c = F.col(col)
     return F.coalesce((c < lo) | (c > hi), F.lit(False))
 

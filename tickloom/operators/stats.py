@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 
 def nan_safe(c: Column) -> Column:
+    """NaN turned into NULL."""
     return F.when(~F.isnan(c), c)
 
 

@@ -33,11 +33,13 @@ def return_quantiles(fact: DataFrame, by, qs, names) -> DataFrame:
 
 
 def return_quantiles_by_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate return quantiles per sentiment label, all symbols pooled."""
     return return_quantiles(read_daily_fact(spark, root), ["fear_greed_label"],
                             [0.05, 0.25, 0.5, 0.75, 0.95], ["p05", "p25", "p50", "p75", "p95"])
 
 
 def symbol_return_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate tail and median return quantiles per symbol (value-at-risk style)."""
     fact = models.daily_fact_by_key(read_daily_fact(spark, root))
     return return_quantiles(fact, ["symbol"], [0.01, 0.05, 0.5, 0.95, 0.99],
                             ["p01", "p05", "p50", "p95", "p99"])
@@ -62,6 +64,7 @@ def linear_fit(df: DataFrame, by, x: str, y: str) -> DataFrame:
 
 
 def sentiment_return_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol, the least-squares line of daily return on the sentiment score."""
     fact = models.daily_fact_by_key(read_daily_fact(spark, root))
     return linear_fit(fact, ["symbol"], "fear_greed_value", "day_return_pct")
 
@@ -82,6 +85,7 @@ def snapshot_vs_daily_close(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of missing calendar days in each symbol's daily price table."""
     return date_gaps(read_table(spark, root, "daily_prices"), ["symbol"], "trade_date")
 
 
@@ -113,6 +117,7 @@ def _score(forecasts: DataFrame, snaps: DataFrame, keys, date_col: str) -> DataF
 
 
 def accuracy_aggs(actual, predicted, predicted_dir, base_close):
+    """Counts, absolute and relative error and direction hit rate of scored forecasts."""
     validated = actual.isNotNull()
     abs_err = F.abs(actual - predicted)
     hit = F.when(validated, (direction(actual, base_close) == predicted_dir).cast("double"))

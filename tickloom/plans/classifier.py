@@ -103,11 +103,13 @@ def _fit_symbol(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def direction_predictions(fact: DataFrame) -> DataFrame:
+    """Per-symbol fit and predictions of the next-day direction model."""
     feats = direction_features(fact)
     return feats.groupBy("symbol").applyInPandas(_fit_symbol, OUTPUT_SCHEMA)
 
 
 def direction_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Next-day direction predictions per symbol and day, with their split."""
     return direction_predictions(read_daily_fact(spark, root))
 
 

@@ -30,6 +30,7 @@ HORIZON = 5
 
 
 def series_window(keys=("symbol",)):
+    """Each symbol's daily records in date order."""
     return Window.partitionBy(*keys).orderBy("trade_date")
 
 
@@ -90,6 +91,7 @@ def kept_horizons(bases: DataFrame, horizon: int = HORIZON) -> DataFrame:
 
 def forecast_all_horizons(fact: DataFrame, lookback: int = LOOKBACK,
                           horizon: int = HORIZON, keys=("symbol",)) -> DataFrame:
+    """Every base's 1..horizon day forecasts, before keeping one per date."""
     bases = forecast_bases(eligible_days(fact, keys), lookback, keys)
     return all_horizons(bases, horizon).select(
         *keys, F.col("trade_date").alias("base_date"), F.col("day_ahead").cast("int"),

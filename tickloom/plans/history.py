@@ -49,6 +49,7 @@ def _runs(spark: SparkSession, name: str, current: DataFrame, keys, clocks) -> D
 
 def intraday_fact_history(spark: SparkSession, root: str,
                           clocks=(NIGHTLY_AS_OF, SECOND_RUN_AS_OF)) -> DataFrame:
+    """History of the intraday fact after the given runs, starting empty."""
     current = models.intraday_fact_by_key(read_intraday_fact(spark, root))
     return _runs(spark, "intraday_history", current, models.INTRADAY_KEY, clocks)
 
@@ -70,6 +71,7 @@ def forecast_history(spark: SparkSession, root: str,
 
 
 def daily_history_as_of(spark: SparkSession, root: str, at=HISTORY_READ_POINT) -> DataFrame:
+    """The daily fact as its stored history shows it at a past moment."""
     history = read_table(spark, root, "daily_history")
     return as_of_view(history, at).select(*DAILY_FACT_COLUMNS, "valid_from")
 
@@ -149,5 +151,6 @@ def replay_daily_history(downloads: DataFrame, fear_greed: DataFrame,
 
 
 def daily_history_replay(spark: SparkSession, root: str) -> DataFrame:
+    """The daily history rebuilt by replaying one run per day from the load log."""
     return replay_daily_history(read_table(spark, root, "bar_downloads"),
                                 read_table(spark, root, "fear_greed"))

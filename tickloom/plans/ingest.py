@@ -42,6 +42,7 @@ def valid_bars(downloads: DataFrame) -> DataFrame:
 
 
 def bar_rejects(downloads: DataFrame) -> DataFrame:
+    """Downloads that cannot be loaded, with the first reason."""
     decoded = p.decode_bar_downloads(distinct_ids(downloads, "download_id"))
     return decoded.filter(F.col("reason").isNotNull()).select(
         F.lit("bar_downloads").alias("source"), F.col("download_id").alias("record_id"),
@@ -90,11 +91,13 @@ def _load_daily(spark: SparkSession, root: str, as_of, date_range=None,
 
 def load_daily_prices(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF,
                       strict: bool = False) -> DataFrame:
+    """Merge the winning valid downloads into the daily price table and publish it."""
     return _load_daily(spark, root, as_of, strict=strict)
 
 
 def backfill_daily_prices(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF,
                           date_range=BACKFILL_RANGE, strict: bool = False) -> DataFrame:
+    """Like ``load_daily_prices``, for the bars of one date range only."""
     return _load_daily(spark, root, as_of, date_range, strict)
 
 
@@ -111,6 +114,7 @@ def daily_prices_at(downloads: DataFrame, at) -> DataFrame:
 
 
 def daily_prices_as_of(spark: SparkSession, root: str, at=DAILY_AS_OF_POINT) -> DataFrame:
+    """The daily price table as the download log had built it at a past moment."""
     return daily_prices_at(read_table(spark, root, "bar_downloads"), at)
 
 
@@ -145,6 +149,7 @@ def sentiment_choices(responses: DataFrame) -> DataFrame:
 
 
 def sentiment_rejects(responses: DataFrame) -> DataFrame:
+    """Sentiment responses that cannot be loaded, with the first reason."""
     decoded = p.decode_sentiment(responses)
     return decoded.filter(F.col("reason").isNotNull()).select(
         F.lit("fng_responses").alias("source"), F.col("request_id").alias("record_id"),
@@ -152,6 +157,7 @@ def sentiment_rejects(responses: DataFrame) -> DataFrame:
 
 
 def merge_sentiment(target: DataFrame, responses: DataFrame, inserted_at: Column) -> DataFrame:
+    """Upsert each requested day's chosen reading into the sentiment table."""
     winners = sentiment_choices(responses).select(
         F.col("target_date").alias("sentiment_date"), *SENTIMENT_VALUES)
     return upsert(target, winners, ["sentiment_date"], SENTIMENT_VALUES,
@@ -164,6 +170,7 @@ def sentiment_fallback_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fallback_audit(responses: DataFrame) -> DataFrame:
+    """Per requested day, the winning response, the reading chosen and its offset."""
     choices = sentiment_choices(responses)
     # A reading without a usable date is a fallback whose offset is unknown.
     fallback = ~F.col("item_date").eqNullSafe(F.col("target_date"))
@@ -175,6 +182,7 @@ def fallback_audit(responses: DataFrame) -> DataFrame:
 
 def load_fear_greed(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF,
                     strict: bool = False) -> DataFrame:
+    """Decode sentiment responses, upsert the chosen readings and publish the table."""
     responses = read_table(spark, root, "fng_responses")
     target = read_table_or_empty(spark, root, "fear_greed")
     _quarantine(spark, sentiment_rejects(responses), "fng_responses_quarantine", strict)
@@ -185,6 +193,7 @@ def load_fear_greed(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF,
 # ---------------------------------------------------------------- snapshots
 
 def poll_rejects(polls: DataFrame) -> DataFrame:
+    """Polls whose kline or market-cap payload fails, with the first reason."""
     decoded = p.decode_polls(distinct_ids(polls, "poll_id"))
     return decoded.filter(F.col("reason").isNotNull()).select(
         F.lit("kline_polls").alias("source"), F.col("poll_id").alias("record_id"),
@@ -192,6 +201,7 @@ def poll_rejects(polls: DataFrame) -> DataFrame:
 
 
 def decode_snapshots(polls: DataFrame, inserted_at: Column) -> DataFrame:
+    """Loadable polls (one per poll id) as rows of the snapshot table."""
     return p.snapshot_rows(p.decode_polls(distinct_ids(polls, "poll_id")), inserted_at)
 
 

@@ -50,18 +50,22 @@ def fear_greed_clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_daily_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The daily fact, rebuilt in full."""
     return read_daily_fact(spark, root)
 
 
 def build_intraday_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The intraday fact, rebuilt in full."""
     return read_intraday_fact(spark, root)
 
 
 def build_forecast_validation(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF) -> DataFrame:
+    """The rolling forecast scored against each date's last snapshot."""
     return read_forecast(spark, root, as_of)
 
 
 def trailing_mean_return(spark: SparkSession, root: str, lookback: int = fc.LOOKBACK) -> DataFrame:
+    """Record numbers and the trailing mean return of each eligible day."""
     eligible = fc.eligible_days(read_daily_fact(spark, root))
     name = f"trailing_mean_return_{lookback}"
     return fc.with_trailing_mean(eligible, lookback, name=name).select(
@@ -69,54 +73,67 @@ def trailing_mean_return(spark: SparkSession, root: str, lookback: int = fc.LOOK
 
 
 def latest_snapshot_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """The last snapshot of each symbol and day, with the day's snapshot count."""
     return fc.latest_snapshot_per_day(read_intraday_fact(spark, root))
 
 
 def forecast_all_horizons(spark: SparkSession, root: str) -> DataFrame:
+    """Every base's 1-5 day forecasts before one is kept per date."""
     return fc.forecast_all_horizons(read_daily_fact(spark, root))
 
 
 def market_kpis(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF) -> DataFrame:
+    """One headline row per symbol for the dashboard."""
     fact = models.daily_fact_by_key(read_daily_fact(spark, root))
     return reports.market_kpis(fact, read_forecast(spark, root, as_of))
 
 
 def trailing_window_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Each symbol's last 7, 30 and 90 days compared."""
     return reports.trailing_window_summary(models.daily_fact_by_key(read_daily_fact(spark, root)))
 
 
 def price_vs_forecast(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF) -> DataFrame:
+    """Actual against predicted close per symbol and date."""
     return reports.price_vs_forecast(read_forecast(spark, root, as_of))
 
 
 def recent_price_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Each symbol's closes over its last 30 calendar days."""
     return reports.recent_price_trend(read_table(spark, root, "daily_prices"))
 
 
 def forecast_error_over_time(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF) -> DataFrame:
+    """Validated forecast errors beside that day's volatility."""
     return reports.forecast_error_over_time(read_forecast(spark, root, as_of))
 
 
 def sentiment_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Sentiment score and label per day."""
     return reports.sentiment_trend(models.fear_greed_clean(read_table(spark, root, "fear_greed")))
 
 
 def sentiment_vs_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Spread of returns and range under each sentiment label, per symbol."""
     return reports.sentiment_vs_returns(read_daily_fact(spark, root))
 
 
 def returns_by_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Mean daily return and day count under each label, per symbol."""
     return reports.returns_by_sentiment(read_daily_fact(spark, root))
 
 
 def forecast_error_by_pressure(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF) -> DataFrame:
+    """Forecast accuracy grouped by the actual snapshot's buy pressure."""
     return reports.forecast_error_by_pressure(read_forecast(spark, root, as_of))
 
 
 def forecast_direction_confusion(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF) -> DataFrame:
+    """Predicted against actual direction counts over validated forecasts."""
     return reports.forecast_direction_confusion(read_forecast(spark, root, as_of))
 
 
 def forecast_accuracy_by_sentiment(spark: SparkSession, root: str,
                                    as_of=NIGHTLY_AS_OF) -> DataFrame:
+    """Forecast accuracy grouped by the base day's sentiment label."""
     return reports.forecast_accuracy_by_sentiment(read_forecast(spark, root, as_of))

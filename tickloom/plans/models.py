@@ -100,6 +100,7 @@ def daily_fact_by_key(fact: DataFrame) -> DataFrame:
 
 
 def intraday_metrics() -> dict:
+    """Spread, return, volatility, trade size, direction and pressure of a snapshot."""
     o, h, low, c = F.col("open"), F.col("high"), F.col("low"), F.col("close")
     return {
         "price_spread_usd": h - low,

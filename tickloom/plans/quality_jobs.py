@@ -93,12 +93,14 @@ def data_test_report(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF) -> Dat
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot rows with an empty required column, naming the columns."""
     snaps = read_table(spark, root, "market_snapshots")
     return q.check_not_null(snaps, ["fetched_at", "snapshot_date", "snapshot_hour", "close"],
                             keep=["symbol", "fetched_at", "snapshot_date", "snapshot_hour"])
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Key values seen more than once in the raw tables."""
     daily = q.check_unique(read_table(spark, root, "daily_prices"), ["symbol", "trade_date"])
     senti = q.check_unique(read_table(spark, root, "fear_greed"), ["sentiment_date"])
     snaps = q.check_unique(read_table(spark, root, "market_snapshots"), ["symbol", "fetched_at"])
@@ -114,28 +116,33 @@ def check_unique(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_accepted_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Sentiment labels outside the accepted five, with their counts."""
     return q.check_accepted_values(read_table(spark, root, "fear_greed"), "fng_label",
                                    SENTIMENT_LABELS)
 
 
 def check_ohlc_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Daily bars with a non-positive price or a high/low that does not bound them."""
     daily = read_table(spark, root, "daily_prices")
     return daily.filter(q.ohlc_violation()).select("symbol", "trade_date", "open", "high",
                                                   "low", "close")
 
 
 def check_fear_greed_range(spark: SparkSession, root: str) -> DataFrame:
+    """Sentiment rows scored outside 0-100."""
     senti = read_table(spark, root, "fear_greed")
     return senti.filter(q.range_violation("fng_value", 0, 100)).select("sentiment_date",
                                                                         "fng_value")
 
 
 def source_freshness(spark: SparkSession, root: str, as_of=FRESHNESS_AS_OF) -> DataFrame:
+    """Each raw source graded by the age of its newest fetch."""
     return _union([q.freshness(read_table(spark, root, name), name, "fetched_at", warn, err, as_of)
                    for name, warn, err in FRESHNESS_LIMITS])
 
 
 def symbol_freshness(spark: SparkSession, root: str, as_of=FRESHNESS_AS_OF) -> DataFrame:
+    """Each symbol's daily and intraday series graded by the age of its newest fetch."""
     return _union([q.freshness(read_table(spark, root, name), name, "fetched_at", warn, err, as_of,
                                by=["symbol"])
                    for name, warn, err in FRESHNESS_LIMITS if name != "fear_greed"])

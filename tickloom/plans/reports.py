@@ -64,6 +64,7 @@ def trailing_window_summary(fact_by_key: DataFrame, windows=(7, 30, 90)) -> Data
 
 
 def price_vs_forecast(forecast: DataFrame) -> DataFrame:
+    """Actual and predicted close per symbol and prediction date."""
     return forecast.select("symbol", "prediction_date", "day_ahead", "predicted_close",
                            "actual_realtime_close")
 
@@ -90,6 +91,7 @@ def forecast_error_over_time(forecast: DataFrame) -> DataFrame:
 
 
 def sentiment_trend(sentiment_clean: DataFrame) -> DataFrame:
+    """Score and label per day, as stored."""
     return sentiment_clean.select("trade_date", "fear_greed_value", "fear_greed_label")
 
 
@@ -106,12 +108,14 @@ def sentiment_vs_returns(fact: DataFrame) -> DataFrame:
 
 
 def returns_by_sentiment(fact: DataFrame) -> DataFrame:
+    """Mean return and day count per symbol and label."""
     r = F.col("day_return_pct")
     return (fact.groupBy("symbol", "fear_greed_label")
             .agg(F.count(r).alias("n_days"), F.avg(r).alias("mean_return")))
 
 
 def forecast_error_by_pressure(forecast: DataFrame) -> DataFrame:
+    """Validated accuracy per symbol and buy-pressure level."""
     return (validated(forecast).groupBy("symbol", "buy_pressure_level")
             .agg(F.count(F.lit(1)).alias("n_validated"),
                  F.avg(F.abs("error_pct")).alias("mean_abs_error_pct"),
@@ -119,12 +123,14 @@ def forecast_error_by_pressure(forecast: DataFrame) -> DataFrame:
 
 
 def forecast_direction_confusion(forecast: DataFrame) -> DataFrame:
+    """Validated forecast counts per predicted and actual direction."""
     return (validated(forecast)
             .groupBy("symbol", "predicted_direction", "actual_direction")
             .agg(F.count(F.lit(1)).alias("n")))
 
 
 def forecast_accuracy_by_sentiment(forecast: DataFrame) -> DataFrame:
+    """Validated accuracy per base-day sentiment label, all symbols pooled."""
     return (validated(forecast).groupBy("base_fear_greed_label")
             .agg(F.count(F.lit(1)).alias("n_validated"),
                  F.avg(F.abs("error_pct")).alias("mean_abs_error_pct"),

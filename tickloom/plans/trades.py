@@ -56,6 +56,7 @@ def bar_aggregates(prefix_taker: str = "taker_buy_base") -> list[Column]:
 
 
 def taker_ratio(taker: str, volume: str) -> Column:
+    """Taker-buy share of base volume to 6 places; NULL without volume."""
     return F.when(F.col(volume) > 0, rnd(safe_div(F.col(taker), F.col(volume)), 6))
 
 
@@ -152,16 +153,20 @@ def notional_quantiles(trades: DataFrame, quantiles=(0.5, 0.9, 0.99),
 
 
 def trade_daily_bars(spark, root: str) -> DataFrame:
+    """Daily OHLCV bars per symbol from the raw trade feed."""
     return daily_bars(read_table(spark, root, "trades"))
 
 
 def trade_day_to_date_snapshots(spark, root: str) -> DataFrame:
+    """4-hourly day-to-date candles per symbol from the raw trade feed."""
     return day_to_date_candles(read_table(spark, root, "trades"))
 
 
 def late_trade_report(spark, root: str) -> DataFrame:
+    """Per symbol and day, late and re-delivered trade counts."""
     return late_trades(read_table(spark, root, "trades"))
 
 
 def trade_size_quantiles(spark, root: str) -> DataFrame:
+    """Per symbol, trade count, total notional and notional quantiles."""
     return notional_quantiles(read_table(spark, root, "trades"))

@@ -84,6 +84,7 @@ def published_forecasts(downloads: DataFrame, lookback: int = fc.LOOKBACK,
 
 def walk_forward(downloads: DataFrame, fear_greed: DataFrame, polls: DataFrame,
                  lookback: int = fc.LOOKBACK, horizon: int = fc.HORIZON) -> DataFrame:
+    """Published forecasts with their base-day sentiment, scored against snapshots."""
     published = published_forecasts(downloads, lookback, horizon).alias("f")
     # The sentiment reading of the base day as loaded by publication time.
     senti = models.fear_greed_clean(fear_greed).withColumn(
@@ -123,6 +124,7 @@ def walk_forward(downloads: DataFrame, fear_greed: DataFrame, polls: DataFrame,
 
 
 def walk_forward_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """The walk-forward replay over the tables under ``root``."""
     return walk_forward(read_table(spark, root, "bar_downloads"),
                         read_table(spark, root, "fear_greed"),
                         read_table(spark, root, "kline_polls"))

@@ -16,6 +16,7 @@ from tickloom.sources.schemas import SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
+    """Where table ``name`` lives under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -70,6 +70,7 @@ def stream_snapshots(spark: SparkSession, landing: str, sink: str, quarantine: s
 
 
 def read_snapshot_sink(spark: SparkSession, sink: str) -> DataFrame:
+    """The snapshot rows written so far by a snapshot stream."""
     return spark.read.parquet(sink).select(*p.SNAPSHOT_ROW)
 
 
