@@ -41,3 +41,12 @@ def test_command_line_runs_a_job(data_dir, tmp_path):
          "--out", str(out)], cwd=repo, capture_output=True, text=True, timeout=600)
     assert done.returncode == 0, done.stderr[-2000:]
     assert any(p.suffix == ".parquet" for p in out.iterdir())
+
+
+def test_forecast_series_is_shuffled_once(spark, data_dir):
+    """The daily series is hashed by symbol once; the per-day dedupe and the
+    per-symbol windows reuse that partitioning."""
+    import re
+    plan = _plan(jobs.build_forecast_validation(spark, os.path.join(data_dir, "sf0.01")))
+    assert not re.search(r"Exchange hashpartitioning\(symbol#\d+, trade_date#", plan)
+    assert len(re.findall(r"Exchange hashpartitioning\(symbol#\d+, \d+\)", plan)) == 1

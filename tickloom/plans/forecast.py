@@ -40,7 +40,9 @@ def eligible_days(fact: DataFrame, keys=("symbol",)) -> DataFrame:
     usable = fact.filter(F.col("trade_date").isNotNull()
                          & F.col("close_price_usd").isNotNull()
                          & F.col("day_return_pct").isNotNull())
-    return greatest_per_key(usable, [*keys, "trade_date"], DAILY_FACT_ORDER)
+    # Hash by symbol once: that partitioning also serves the per-day dedupe and
+    # the per-symbol windows after it, so the series is shuffled only once.
+    return greatest_per_key(usable.repartition(*keys), [*keys, "trade_date"], DAILY_FACT_ORDER)
 
 
 def with_trailing_mean(eligible: DataFrame, lookback: int = LOOKBACK,
