@@ -18,6 +18,18 @@ def read_landing(spark: SparkSession, path: str, schema: T.StructType,
             .parquet(path))
 
 
+def once_per_batch(handler):
+    """Wrap a ``foreachBatch`` handler so the micro-batch is computed once,
+    however many times the handler reads it (probe, quarantine, merge)."""
+    def run(df: DataFrame, batch_id: int) -> None:
+        df.persist()
+        try:
+            handler(df, batch_id)
+        finally:
+            df.unpersist()
+    return run
+
+
 def run_available(writer, checkpoint: str):
     """Process everything landed so far, then stop (resumable from checkpoint)."""
     query = (writer.option("checkpointLocation", checkpoint)

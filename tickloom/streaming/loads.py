@@ -15,7 +15,9 @@ from tickloom.sources import payloads as p
 from tickloom.sources.schemas import (
     BAR_DOWNLOADS, DAILY_PRICES, FEAR_GREED, FNG_RESPONSES, KLINE_POLLS, MARKET_SNAPSHOTS,
 )
-from tickloom.streaming.common import VersionedTable, read_landing, run_available
+from tickloom.streaming.common import (
+    VersionedTable, once_per_batch, read_landing, run_available,
+)
 
 # Re-delivered landings arrive within this much arrival time of the first copy.
 REDELIVERY_WINDOW = "3 days"
@@ -66,7 +68,7 @@ def stream_snapshots(spark: SparkSession, landing: str, sink: str, quarantine: s
         _write_snapshot_batch(decoded, sink, quarantine, batch_id)
         decoded.unpersist()
 
-    return run_available(polls.writeStream.foreachBatch(batch), checkpoint)
+    return run_available(polls.writeStream.foreachBatch(once_per_batch(batch)), checkpoint)
 
 
 def read_snapshot_sink(spark: SparkSession, sink: str) -> DataFrame:
@@ -134,7 +136,7 @@ def stream_daily_prices(spark: SparkSession, landing: str, table_path: str, quar
                                 ingest.DAILY_VALUES, "download_id")
         table.write(merged, batch_id)
 
-    run_available(downloads.writeStream.foreachBatch(batch), checkpoint)
+    run_available(downloads.writeStream.foreachBatch(once_per_batch(batch)), checkpoint)
     return table
 
 
@@ -156,7 +158,7 @@ def stream_fear_greed(spark: SparkSession, landing: str, table_path: str, quaran
                                 ingest.SENTIMENT_VALUES, "request_id")
         table.write(merged, batch_id)
 
-    run_available(responses.writeStream.foreachBatch(batch), checkpoint)
+    run_available(responses.writeStream.foreachBatch(once_per_batch(batch)), checkpoint)
     return table
 
 
@@ -207,5 +209,5 @@ def stream_forecast_refresh(spark: SparkSession, landing: str, snapshot_sink: st
         clock = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         table.write(fc.score_forecasts(kept, intraday, clock), batch_id)
 
-    run_available(polls.writeStream.foreachBatch(batch), checkpoint)
+    run_available(polls.writeStream.foreachBatch(once_per_batch(batch)), checkpoint)
     return table

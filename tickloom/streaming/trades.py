@@ -9,7 +9,9 @@ from pyspark.sql import types as T
 from tickloom.functions.columns import utc_instant
 from tickloom.plans import trades as tp
 from tickloom.sources.schemas import TRADES
-from tickloom.streaming.common import KeyedDeltaTable, read_landing, run_available
+from tickloom.streaming.common import (
+    KeyedDeltaTable, once_per_batch, read_landing, run_available,
+)
 
 # Re-delivered trades arrive within this much arrival time of the first copy.
 REDELIVERY_WINDOW = "1 hour"
@@ -82,7 +84,7 @@ def stream_trade_daily_bars(spark: SparkSession, landing: str, table_path: str,
                             .alias("taker_buy_ratio"))
         _replace_rows(table, batch_id, updated)
 
-    run_available(bars.writeStream.outputMode("update").foreachBatch(batch), checkpoint)
+    run_available(bars.writeStream.outputMode("update").foreachBatch(once_per_batch(batch)), checkpoint)
     return table
 
 
@@ -133,5 +135,5 @@ def stream_trade_day_to_date(spark: SparkSession, landing: str, table_path: str,
             .alias("taker_buy_ratio"))
         _replace_rows(table, batch_id, updated)
 
-    run_available(candles.writeStream.outputMode("update").foreachBatch(batch), checkpoint)
+    run_available(candles.writeStream.outputMode("update").foreachBatch(once_per_batch(batch)), checkpoint)
     return table
