@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import packing, token_files
+from tickloom.llm import (
+    exact_search, language, neighbours, packing, sharding, token_files, toxicity,
+)
 from tickloom.llm.tokens import tokenizer_path
 from tickloom.session import fresh_dir
 from tickloom.sources.tables import table_path
@@ -30,3 +32,46 @@ def token_id_files(spark: SparkSession, root: str) -> DataFrame:
     token_files.write_token_files(read(spark, root, "documents"), path,
                                   tokenizer_path("byte_bpe_50k.json"), end_id=2)
     return token_files.ids_checksum(token_files.read_token_files(spark, path))
+
+
+def language_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Predict every document's language with models that never saw the held-out quarter."""
+    docs = read(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.train(docs.filter(~held_out))
+    return language.predict_languages(docs, model).select("doc_id", held_out.alias("held_out"),
+                                                          "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document's toxicity with a model that never saw the held-out fifth."""
+    docs = read(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.train(docs.filter(~held_out), read(spark, root, "labels").filter(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def shuffled_shards(spark: SparkSession, root: str, n_shards: int = 24) -> DataFrame:
+    """Shuffle all documents into shards of equal row counts and describe them as read back."""
+    path = fresh_dir(spark, "shards")
+    sharding.write_shards(read(spark, root, "documents"), path, n_shards, seed=17)
+    text = F.coalesce("text", F.lit(""))
+    return spark.read.parquet(path).select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), F.col("shard").cast("int"), "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def _embeddings(spark: SparkSession, root: str) -> DataFrame:
+    return read(spark, root, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding by inner product."""
+    return neighbours.nearest_neighbours(_embeddings(spark, root), F.col("vec_id") % 20 == 0, k=20)
+
+
+def best_integer_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The exact 10 best integer inner products of every hundredth embedding."""
+    return exact_search.exact_top_k(_embeddings(spark, root), F.col("vec_id") % 100 == 0, k=10)
