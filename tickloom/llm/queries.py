@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm import (
-    exact_search, language, neighbours, packing, sharding, token_files, toxicity,
+    exact_search, language, mixing, near_duplicates, neighbours, packing, sharding, token_files,
+    toxicity,
 )
 from tickloom.llm.tokens import tokenizer_path
 from tickloom.session import fresh_dir
@@ -75,3 +76,17 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def best_integer_matches(spark: SparkSession, root: str) -> DataFrame:
     """The exact 10 best integer inner products of every hundredth embedding."""
     return exact_search.exact_top_k(_embeddings(spark, root), F.col("vec_id") % 100 == 0, k=10)
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share four fifths of their 4-word shingles, directly or over others."""
+    return near_duplicates.near_duplicates(read(spark, root, "documents"), percent=80, words_each=4).select(
+        "doc_id", "n_shingles", "component_id", "kept")
+
+
+def language_mixing_rates(spark: SparkSession, root: str) -> DataFrame:
+    """How often to repeat each document so that rarer languages get a larger share of the tokens."""
+    docs = read(spark, root, "documents")
+    model = mixing.train(docs, domain="lang")
+    described = mixing.describe(docs, model).select("doc_id", "tokens", "posterior")
+    return mixing.fit_rates(described, model, mixing.flattened_weights)
