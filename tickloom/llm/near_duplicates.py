@@ -13,7 +13,8 @@ sets.  A key shared by thousands of documents doesn't give all their pairs:
 * shingles that no other candidate has bound the similarity a document can
   reach, which rules out most heavily edited copies without a comparison;
 * each key first links its documents to the least edited one; only documents
-  that are still in different components are compared with one another.
+  that are still in different components are compared with one another, found
+  through shingles that few of them hold.
 
 Defined results: texts that are NULL or have no word have an empty set and are
 linked with nothing; repeated rows are documents with equal sets; an empty table
@@ -38,6 +39,8 @@ VALUE_BITS = 16
 CHUNK = 5
 CHUNKS = 8
 CHUNK_ERRORS = 1
+#: Shingles in at most so many of the compared sets are looked up; the number only sets the cost.
+RARE_SETS = 16
 
 
 def _lists(values: np.ndarray, stops: np.ndarray) -> pa.ListArray:
@@ -95,6 +98,33 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .filter(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b"))
 
 
+def _still_possible(open_keys: DataFrame, sets: DataFrame, ratio: float) -> DataFrame:
+    """Pairs (a, b) of different groups that share a key of ``open_keys`` and may be similar.
+
+    Shingles that few sets hold split the pairs in two kinds: those that share
+    one, found through it, and those that share none.  Of the latter, a set can
+    only share its other shingles, and seldom has enough of them.
+    """
+    groups = open_keys.select("set_id", "group").distinct()
+    held = sets.join(groups, "set_id").select("set_id", "group", F.explode("shingles").alias("shingle"))
+    few = (held.groupBy("shingle").agg(F.count("*").alias("sets"), (F.min("group") != F.max("group")).alias("across"))
+           .filter(F.col("sets") <= RARE_SETS).drop("sets"))
+    rare = store(held.join(few, "shingle"), "near-duplicates")
+    across = rare.filter("across").select("shingle", F.col("set_id").alias("a"), "group")
+    sharing = (across.join(across.select("shingle", F.col("a").alias("b"), F.col("group").alias("group_b")), "shingle")
+               .filter("a < b and group != group_b").select("a", "b"))
+
+    most = ((F.col("n") - F.coalesce("rare", F.lit(0))) / ratio - F.col("n") + 1e-6).alias("most")
+    common = (open_keys.join(rare.groupBy("set_id").agg(F.count("*").alias("rare")), "set_id", "left")
+              .select("key", "set_id", "n", "group", "main", "least", most).filter("most >= least"))
+    other = common.select("key", F.col("set_id").alias("b"), F.col("n").alias("n_b"),
+                          F.col("most").alias("most_b"), F.col("group").alias("group_b"))
+    fitting = (common.filter("group != main").join(other, "key")
+               .filter("group != group_b and n <= most_b and n_b <= most")
+               .select(F.least("set_id", "b").alias("a"), F.greatest("set_id", "b").alias("b")))
+    return sharing.unionByName(fitting).distinct()
+
+
 def links(docs: DataFrame, signed: DataFrame, percent: int, words_each: int) -> DataFrame:
     """Links (a, b) between different sets that connect all documents that similar links connect."""
     distinct = signed.filter("set_id is not null").groupBy("set_id").agg(
@@ -130,11 +160,7 @@ def links(docs: DataFrame, signed: DataFrame, percent: int, words_each: int) ->
                                 F.min("least").alias("least"), F.count("*").alias("groups"))
             .filter("groups > 1").drop("groups"))
     open_keys = store(placed.join(main, "key").filter("most >= least"), "near-duplicates")
-    other = open_keys.select("key", F.col("set_id").alias("b"), F.col("n").alias("n_b"),
-                             F.col("most").alias("most_b"), F.col("group").alias("group_b"))
-    rest = (open_keys.filter("group != main").join(other, "key")
-            .filter("group != group_b and n <= most_b and n_b <= most")
-            .select(F.least("set_id", "b").alias("a"), F.greatest("set_id", "b").alias("b")).distinct())
+    rest = _still_possible(open_keys, sets, ratio)
     return found.unionByName(_confirmed(rest, sets, percent))
 
 
