@@ -136,6 +136,8 @@ def score_texts(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
     totals = np.zeros(len(texts))
     for first, end, rows, features in word_starts(texts):
         totals[first:end] = np.bincount(rows, model.weights[features], end - first)
+    if model.intercept == -np.inf:
+        return totals
     return 1 / (1 + np.exp(-np.clip(totals + model.intercept, -700, 700)))
 
 
