@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.text import column, utf8_blocks
+from tickloom.llm.text import column, map_texts, utf8_blocks
 
 BUCKET_BITS = 15
 MIN_DOCUMENTS = 5
@@ -88,7 +88,7 @@ def train(labelled: DataFrame, max_documents: int = 12_000) -> LanguageModel:
         yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(counts.ravel()[key])], names=["key", "n"])
 
     sample = rows.sampleBy("lang", shares, seed=7).repartition(8)
-    totals = sample.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
+    totals = map_texts(sample, count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
     counts = np.full(len(languages) << BUCKET_BITS, 0.1)
     counts[totals["key"].to_numpy()] += totals["n"].to_numpy()
     counts = counts.reshape(len(languages), -1)
@@ -182,8 +182,8 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 [batch.column(0), names.take(pa.array(codes % len(names))), pa.array(scores)],
                 names=["doc_id", "lang_pred", "score"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        predict, "doc_id long, lang_pred string, score double")
+    return map_texts(
+        docs.select(F.col("doc_id").cast("long"), "text"), predict, "doc_id long, lang_pred string, score double")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -193,4 +193,4 @@ def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             yield batch.filter(pa.array(identify(model, column(batch, "text"))[0] >= 0))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return map_texts(docs, keep, docs.schema)

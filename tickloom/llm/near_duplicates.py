@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.components import connected_components
 from tickloom.llm.shingles import chunk_keys, min_hashes, set_ids, shingle_sets
 from tickloom.llm.storage import store
-from tickloom.llm.text import column
+from tickloom.llm.text import column, map_texts
 
 VALUE_BITS = 16
 CHUNK = 5
@@ -67,8 +67,8 @@ def sign(docs: DataFrame, words_each: int) -> DataFrame:
                     _lists(keys.ravel(), np.append(0, np.cumsum(filled * keys.shape[1]))),
                 ], names=["doc_id", "row_key", "n_shingles", "set_id", "keys"])
 
-    return docs.select(F.col("doc_id").cast("long"), _row_key(), "text").mapInArrow(
-        signatures, "doc_id long, row_key long, n_shingles long, set_id long, keys array<long>")
+    return map_texts(docs.select(F.col("doc_id").cast("long"), _row_key(), "text"),
+                     signatures, "doc_id long, row_key long, n_shingles long, set_id long, keys array<long>")
 
 
 def _row_key() -> Column:
@@ -86,7 +86,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, words_each: int) -> DataFrame
                     names=["set_id", "n", "shingles"])
 
     rows = docs.select(_row_key(), "text").join(wanted, "row_key").dropDuplicates(["row_key"])
-    return rows.select("set_id", "text").mapInArrow(sets_of, "set_id long, n long, shingles array<long>")
+    return map_texts(rows.select("set_id", "text"), sets_of, "set_id long, n long, shingles array<long>")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.text import column
+from tickloom.llm.text import column, map_texts
 from tickloom.llm.tokens import encoded_blocks
 
 SCHEMA = ("doc_id long, start long, length long, doc_tokens long, "
@@ -115,4 +115,4 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
         if ids:
             yield pack_block(doc_ids, ids, sequence)[0]
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, SCHEMA)
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), pack, SCHEMA)

@@ -8,13 +8,16 @@ loop over words.  A NULL text counts as an empty one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-BLOCK_BYTES = 1 << 20
+#: Texts can be long, so few rows already make a large Arrow batch.
+BATCH_ROWS = 1000
+BLOCK_BYTES = 1 << 18
 
 _RNG = np.random.default_rng(20240229)
 #: A random 64-bit value for every byte value, and an odd base for positions.
@@ -41,6 +44,15 @@ def lower_ascii_table() -> np.ndarray:
     return table
 
 
+def map_texts(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+              schema) -> DataFrame:
+    """``rows.mapInArrow`` with batches of at most ``BATCH_ROWS`` rows, set for the whole session."""
+    conf, size = rows.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(size)) <= BATCH_ROWS:
+        conf.set(size, BATCH_ROWS)
+    return rows.mapInArrow(function, schema)
+
+
 def column(batch: pa.RecordBatch, name: str) -> pa.Array:
     """A text column of a batch with NULL read as the empty text."""
     return batch.column(batch.schema.get_field_index(name)).cast(pa.large_string()).fill_null("")

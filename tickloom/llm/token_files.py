@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.text import column
+from tickloom.llm.text import column, map_texts
 from tickloom.llm.tokens import encoded_blocks
 
 SCHEMA = "doc_id long, n_tokens long, part int, start_in_part long, token_ids array<int>"
@@ -50,7 +50,7 @@ def encode_in_order(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text") \
         .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    return ordered.mapInArrow(encode, SCHEMA)
+    return map_texts(ordered, encode, SCHEMA)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,

@@ -37,7 +37,7 @@ class TextEncoder:
     bounds the memory of pieces (about 200 bytes each); when full, it starts anew.
     """
 
-    def __init__(self, path: str, keep_pieces: int = 1_200_000):
+    def __init__(self, path: str, keep_pieces: int = 900_000):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._keep_pieces = keep_pieces

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.text import byte_table, column, find_words, span_hashes, utf8_blocks
+from tickloom.llm.text import byte_table, column, find_words, map_texts, span_hashes, utf8_blocks
 
 BUCKET_BITS = 18
 WORD_STARTS = (4, 6, 8)
@@ -63,7 +63,7 @@ def _features(sample: DataFrame) -> pa.Table:
                 lists = pa.ListArray.from_arrays(stops.astype(np.int32), features.astype(np.int32))
                 yield pa.RecordBatch.from_arrays([lists], names=["features"])
 
-    return sample.select("text").mapInArrow(extract, "features array<int>").toArrow()
+    return map_texts(sample.select("text"), extract, "features array<int>").toArrow()
 
 
 def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, rounds: int = 200,
@@ -150,7 +150,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 [batch.column(0), pa.array(score_texts(model, column(batch, "text")))],
                 names=["doc_id", "score"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), score, "doc_id long, score double")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -160,4 +160,4 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
         for batch in batches:
             yield batch.filter(pa.array(score_texts(model, column(batch, "text")) < threshold))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return map_texts(docs, keep, docs.schema)
