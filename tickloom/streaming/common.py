@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickloom.sources.tables import table_exists
@@ -18,6 +19,11 @@ def read_landing(spark: SparkSession, path: str, schema: T.StructType,
             .parquet(path))
 
 
+def landing_time() -> Column:
+    """When a row's file landed.  Files are read in this order, whatever times their records carry."""
+    return F.col("_metadata.file_modification_time")
+
+
 def once_per_batch(handler):
     """Wrap a ``foreachBatch`` handler so the micro-batch is computed once,
     however many times the handler reads it (probe, quarantine, merge)."""
@@ -110,9 +116,9 @@ class KeyedDeltaTable:
         rows.write.mode("overwrite").parquet(f"{self.path}/deltas/batch_id={batch_id}")
 
     def current(self) -> DataFrame:
-        from pyspark.sql import functions as F
         from tickloom.operators.dedupe import greatest_per_key
-        bases = self._subdirs("base", VERSION_PREFIX)
+        bases = [base for base in self._subdirs("base", VERSION_PREFIX)
+                 if table_exists(self.spark, f"{self.path}/base/{VERSION_PREFIX}{base}/_SUCCESS")]
         since = bases[-1] if bases else -1
         frames = []
         if bases:

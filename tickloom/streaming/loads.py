@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickloom.functions.columns import utc_instant
 from tickloom.plans import forecast as fc
 from tickloom.plans import ingest, models
 from tickloom.sources import payloads as p
@@ -16,10 +15,10 @@ from tickloom.sources.schemas import (
     BAR_DOWNLOADS, DAILY_PRICES, FEAR_GREED, FNG_RESPONSES, KLINE_POLLS, MARKET_SNAPSHOTS,
 )
 from tickloom.streaming.common import (
-    VersionedTable, once_per_batch, read_landing, run_available,
+    VersionedTable, landing_time, once_per_batch, read_landing, run_available,
 )
 
-# Re-delivered landings arrive within this much arrival time of the first copy.
+# Re-delivered landings land within this much time of the first copy.
 REDELIVERY_WINDOW = "3 days"
 APPLIED_AT, APPLIED_ID = "_applied_at", "_applied_id"
 
@@ -29,10 +28,10 @@ def _processing_time() -> Column:
     return F.localtimestamp()
 
 
-def _unique_arrivals(stream: DataFrame, id_col: str, arrival_col: str) -> DataFrame:
+def _unique_arrivals(stream: DataFrame, id_col: str) -> DataFrame:
     """Drop re-delivered copies of an id, across batches and restarts; the
     dedupe state of an id is released once arrivals move past the window."""
-    return (stream.withColumn("_arrival", utc_instant(arrival_col))
+    return (stream.withColumn("_arrival", landing_time())
             .withWatermark("_arrival", REDELIVERY_WINDOW)
             .dropDuplicatesWithinWatermark([id_col])
             .drop("_arrival"))
@@ -55,11 +54,10 @@ def stream_snapshots(spark: SparkSession, landing: str, sink: str, quarantine: s
 
     Each batch writes under its own batch id, so a batch replayed after a
     failure overwrites its own output; re-delivered polls are dropped by the
-    checkpointed dedupe state.  Nothing is dropped for lateness: the watermark
-    is on arrival time, which only moves forward.
+    checkpointed dedupe state.  Nothing is dropped for an old stamp: the
+    watermark is on the time a file landed.
     """
-    polls = _unique_arrivals(read_landing(spark, landing, KLINE_POLLS, files_per_batch),
-                             "poll_id", "landed_at")
+    polls = _unique_arrivals(read_landing(spark, landing, KLINE_POLLS, files_per_batch), "poll_id")
 
     def batch(df: DataFrame, batch_id: int) -> None:
         if df.isEmpty():
@@ -73,7 +71,8 @@ def stream_snapshots(spark: SparkSession, landing: str, sink: str, quarantine: s
 
 def read_snapshot_sink(spark: SparkSession, sink: str) -> DataFrame:
     """The snapshot rows written so far by a snapshot stream."""
-    return spark.read.parquet(sink).select(*p.SNAPSHOT_ROW)
+    schema = T.StructType([T.StructField("poll_id", T.LongType()), *MARKET_SNAPSHOTS.fields])
+    return spark.read.schema(schema).parquet(sink).select(*p.SNAPSHOT_ROW)
 
 
 # ------------------------------------------------------------- upsert loads
@@ -190,8 +189,7 @@ def stream_forecast_refresh(spark: SparkSession, landing: str, snapshot_sink: st
     the stream runs, so it is built once per start and written next to the
     forecast versions; each batch only rescores it against the snapshots.
     """
-    polls = _unique_arrivals(read_landing(spark, landing, KLINE_POLLS, files_per_batch),
-                             "poll_id", "landed_at")
+    polls = _unique_arrivals(read_landing(spark, landing, KLINE_POLLS, files_per_batch), "poll_id")
     fact = models.daily_fact(models.daily_clean(daily_prices), models.fear_greed_clean(fear_greed))
     kept_path = f"{forecast_path.rstrip('/')}/kept_forecasts"
     fc.kept_forecasts(fact).write.mode("overwrite").parquet(kept_path)
@@ -204,7 +202,7 @@ def stream_forecast_refresh(spark: SparkSession, landing: str, snapshot_sink: st
         decoded = p.decode_polls(df).persist()
         _write_snapshot_batch(decoded, snapshot_sink, quarantine, batch_id)
         decoded.unpersist()
-        appended = spark.read.parquet(snapshot_sink).select(*snapshots.columns)
+        appended = read_snapshot_sink(spark, snapshot_sink).select(*snapshots.columns)
         intraday = models.intraday_fact(snapshots.unionByName(appended))
         clock = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         table.write(fc.score_forecasts(kept, intraday, clock), batch_id)

@@ -10,10 +10,10 @@ from tickloom.functions.columns import utc_instant
 from tickloom.plans import trades as tp
 from tickloom.sources.schemas import TRADES
 from tickloom.streaming.common import (
-    KeyedDeltaTable, once_per_batch, read_landing, run_available,
+    KeyedDeltaTable, landing_time, once_per_batch, read_landing, run_available,
 )
 
-# Re-delivered trades arrive within this much arrival time of the first copy.
+# Re-delivered trades land within this much time of the first copy.
 REDELIVERY_WINDOW = "1 hour"
 # Trades arrive at most this long after their trade time.
 LATENESS_ALLOWANCE = "4 days"
@@ -23,12 +23,12 @@ def stream_trades_dedup(spark: SparkSession, landing: str, sink: str, checkpoint
                         files_per_batch: int = 1):
     """One row per trade_id, through the exactly-once file sink.
 
-    The dedupe watermark is on arrival time (which only moves forward), so a
-    trade is never dropped for arriving days after its trade time; the state
-    of an id is released once arrivals are a window past its first copy.
+    The dedupe watermark is on the time a file landed, not on a time stamped in
+    its records, so a trade is never dropped for carrying an old stamp; the
+    state of an id is released once landings are a window past its first copy.
     """
     trades = read_landing(spark, landing, TRADES, files_per_batch)
-    unique = (trades.withColumn("_arrival", utc_instant("received_at"))
+    unique = (trades.withColumn("_arrival", landing_time())
               .withWatermark("_arrival", REDELIVERY_WINDOW)
               .dropDuplicatesWithinWatermark(["trade_id"])
               .drop("_arrival"))
