@@ -10,7 +10,7 @@ def _plan(df):
 
 
 def test_forecast_has_no_nested_loop_or_python(spark, data_dir):
-    plan = _plan(jobs.build_forecast_validation(spark, os.path.join(data_dir, "sf0.01")))
+    plan = _plan(jobs.read_forecast(spark, os.path.join(data_dir, "sf0.01")))
     for bad in ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython",
                 "ArrowEvalPython"):
         assert bad not in plan
@@ -47,6 +47,6 @@ def test_forecast_series_is_shuffled_once(spark, data_dir):
     """The daily series is hashed by symbol once; the per-day dedupe and the
     per-symbol windows reuse that partitioning."""
     import re
-    plan = _plan(jobs.build_forecast_validation(spark, os.path.join(data_dir, "sf0.01")))
+    plan = _plan(jobs.read_forecast(spark, os.path.join(data_dir, "sf0.01")))
     assert not re.search(r"Exchange hashpartitioning\(symbol#\d+, trade_date#", plan)
     assert len(re.findall(r"Exchange hashpartitioning\(symbol#\d+, \d+\)", plan)) == 1

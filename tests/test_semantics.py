@@ -332,8 +332,8 @@ def test_wide_provider_frame_becomes_long_bars(spark):
 def test_snapshot_load_is_idempotent(spark, data_dir, tmp_path):
     import os
     root = os.path.join(data_dir, "odd")
-    target = str(tmp_path / "snapshots")
-    first = ingest.load_market_snapshots(spark, root, target=target).count()
-    again = ingest.load_market_snapshots(spark, root, target=target)
+    location = str(tmp_path)
+    first = ingest.load_market_snapshots(spark, root, location=location).count()
+    again = ingest.load_market_snapshots(spark, root, location=location)
     assert again.count() == first
     assert again.groupBy("poll_id").count().filter("count > 1").count() == 0

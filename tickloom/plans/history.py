@@ -11,7 +11,7 @@ from tickloom.plans import forecast as fc
 from tickloom.plans import models
 from tickloom.plans.ingest import valid_bars
 from tickloom.plans.jobs import NIGHTLY_AS_OF, read_daily_fact, read_intraday_fact
-from tickloom.sources.tables import publish, read_table
+from tickloom.sources.tables import current_table, publish, read_published, read_table
 
 # Run clocks of the two sample history runs (the nightly build and the next night).
 SECOND_RUN_AS_OF = "2026-03-02 00:00:00"
@@ -29,44 +29,48 @@ DAILY_FACT_COLUMNS = ["symbol", "trade_date", "open_price_usd", "high_price_usd"
                       "daily_loaded_at", "sentiment_loaded_at", "record_updated_at"]
 
 
-def daily_fact_history(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF) -> DataFrame:
+def daily_fact_history(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF,
+                       location: str | None = None) -> DataFrame:
     """Advance the stored daily history by one run and publish the result."""
-    history = read_table(spark, root, "daily_history")
-    current = models.daily_fact_by_key(read_daily_fact(spark, root))
+    history = current_table(spark, root, "daily_history", location)
+    current = models.daily_fact_by_key(read_daily_fact(spark, root, location))
     nxt = scd2_apply(history, current.select(*DAILY_FACT_COLUMNS), models.DAILY_KEY,
                      "record_updated_at", as_of)
-    return publish(nxt, spark, "daily_history")
+    return publish(nxt, spark, "daily_history", location)
 
 
-def _runs(spark: SparkSession, name: str, current: DataFrame, keys, clocks) -> DataFrame:
-    """Apply successive runs to a history that starts empty, publishing each."""
-    history = empty_history(current)
-    for clock in clocks:
-        history = publish(scd2_apply(history, current, keys, "record_updated_at", clock),
-                          spark, name)
-    return history
+def _next_run(spark: SparkSession, name: str, history: DataFrame | None, current: DataFrame,
+              keys, clock, location: str | None) -> DataFrame:
+    """Apply one run to ``history``, else to the one last published, else to an empty one."""
+    if history is None:
+        history = read_published(spark, location, name)
+    if history is None:
+        history = empty_history(current)
+    return publish(scd2_apply(history, current, keys, "record_updated_at", clock), spark, name, location)
 
 
 def intraday_fact_history(spark: SparkSession, root: str,
-                          clocks=(NIGHTLY_AS_OF, SECOND_RUN_AS_OF)) -> DataFrame:
-    """History of the intraday fact after the given runs, starting empty."""
-    current = models.intraday_fact_by_key(read_intraday_fact(spark, root))
-    return _runs(spark, "intraday_history", current, models.INTRADAY_KEY, clocks)
+                          clocks=(NIGHTLY_AS_OF, SECOND_RUN_AS_OF),
+                          location: str | None = None) -> DataFrame:
+    """History of the intraday fact after the given runs; the first run ever starts empty."""
+    current = models.intraday_fact_by_key(read_intraday_fact(spark, root, location))
+    history = None
+    for clock in clocks:
+        history = _next_run(spark, "intraday_history", history, current, models.INTRADAY_KEY, clock, location)
+    return history
 
 
 def forecast_history(spark: SparkSession, root: str,
-                     clocks=(NIGHTLY_AS_OF, SECOND_RUN_AS_OF)) -> DataFrame:
+                     clocks=(NIGHTLY_AS_OF, SECOND_RUN_AS_OF),
+                     location: str | None = None) -> DataFrame:
     """History of the forecast table across rebuilds, each run rebuilding the
     forecast with its own clock."""
-    fact, intraday = read_daily_fact(spark, root), read_intraday_fact(spark, root)
+    fact, intraday = (read(spark, root, location) for read in (read_daily_fact, read_intraday_fact))
     keys = ["symbol", "prediction_date"]
     history = None
     for clock in clocks:
         current = fc.forecast_validation(fact, intraday, clock)
-        if history is None:
-            history = empty_history(current)
-        history = publish(scd2_apply(history, current, keys, "record_updated_at", clock),
-                          spark, "forecast_history")
+        history = _next_run(spark, "forecast_history", history, current, keys, clock, location)
     return history
 
 

@@ -3,9 +3,9 @@
 Landed records are read with declared schemas, decoded on the executors and
 split into loadable rows and a quarantine with the first reason each record
 fails.  Daily bars and sentiment are merged into their tables by key
-(first-load time kept); snapshots are appended.  Every merged table is written
-to a fresh folder and read back from there, so the previous table stays
-readable until the new one is complete and a rerun is harmless.
+(first-load time kept); snapshots are appended.  Scheduled loads pass a
+``location``: each merges into what the last one published there.  The previous
+table stays readable until the new one is complete, and a rerun is harmless.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from tickloom.operators.dedupe import distinct_ids, greatest_per_key
 from tickloom.operators.upsert import upsert
 from tickloom.plans.jobs import NIGHTLY_AS_OF
 from tickloom.sources import payloads as p
-from tickloom.sources.tables import publish, read_table, read_table_or_empty, table_exists
+from tickloom.sources.tables import current_table, publish, published_path, read_table, table_exists
 from tickloom.session import fresh_dir
 
 DAILY_KEY = ["symbol", "trade_date"]
@@ -75,30 +75,32 @@ def fail_on_rejects(rejects: DataFrame) -> None:
     rejects.select(F.raise_error(message)).write.format("noop").mode("overwrite").save()
 
 
-def _quarantine(spark: SparkSession, rejects: DataFrame, name: str, strict: bool) -> None:
+def _quarantine(spark: SparkSession, rejects: DataFrame, name: str, strict: bool,
+                location: str | None) -> None:
     if strict:
         fail_on_rejects(rejects)
-    publish(rejects, spark, name)
+    publish(rejects, spark, name, location)
 
 
 def _load_daily(spark: SparkSession, root: str, as_of, date_range=None,
-                strict: bool = False) -> DataFrame:
+                strict: bool = False, location: str | None = None) -> DataFrame:
     downloads = read_table(spark, root, "bar_downloads")
-    target = read_table_or_empty(spark, root, "daily_prices")
-    _quarantine(spark, bar_rejects(downloads), "bar_downloads_quarantine", strict)
-    return publish(merge_daily(target, downloads, as_of, date_range), spark, "daily_prices")
+    target = current_table(spark, root, "daily_prices", location)
+    _quarantine(spark, bar_rejects(downloads), "bar_downloads_quarantine", strict, location)
+    return publish(merge_daily(target, downloads, as_of, date_range), spark, "daily_prices", location)
 
 
 def load_daily_prices(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF,
-                      strict: bool = False) -> DataFrame:
+                      strict: bool = False, location: str | None = None) -> DataFrame:
     """Merge the winning valid downloads into the daily price table and publish it."""
-    return _load_daily(spark, root, as_of, strict=strict)
+    return _load_daily(spark, root, as_of, strict=strict, location=location)
 
 
 def backfill_daily_prices(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF,
-                          date_range=BACKFILL_RANGE, strict: bool = False) -> DataFrame:
+                          date_range=BACKFILL_RANGE, strict: bool = False,
+                          location: str | None = None) -> DataFrame:
     """Like ``load_daily_prices``, for the bars of one date range only."""
-    return _load_daily(spark, root, as_of, date_range, strict)
+    return _load_daily(spark, root, as_of, date_range, strict, location)
 
 
 def daily_prices_at(downloads: DataFrame, at) -> DataFrame:
@@ -181,13 +183,13 @@ def fallback_audit(responses: DataFrame) -> DataFrame:
 
 
 def load_fear_greed(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF,
-                    strict: bool = False) -> DataFrame:
+                    strict: bool = False, location: str | None = None) -> DataFrame:
     """Decode sentiment responses, upsert the chosen readings and publish the table."""
     responses = read_table(spark, root, "fng_responses")
-    target = read_table_or_empty(spark, root, "fear_greed")
-    _quarantine(spark, sentiment_rejects(responses), "fng_responses_quarantine", strict)
-    publish(fallback_audit(responses), spark, "fng_fallback_log")
-    return publish(merge_sentiment(target, responses, as_of_literal(as_of)), spark, "fear_greed")
+    target = current_table(spark, root, "fear_greed", location)
+    _quarantine(spark, sentiment_rejects(responses), "fng_responses_quarantine", strict, location)
+    publish(fallback_audit(responses), spark, "fng_fallback_log", location)
+    return publish(merge_sentiment(target, responses, as_of_literal(as_of)), spark, "fear_greed", location)
 
 
 # ---------------------------------------------------------------- snapshots
@@ -213,20 +215,21 @@ def new_polls_only(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame
     """
     if not table_exists(spark, path):
         return rows
-    existing = (spark.read.parquet(path).select("poll_id", "snapshot_date")
+    # With a declared schema, a table left empty by a failed first load reads as such.
+    existing = (spark.read.schema(rows.select("poll_id", "snapshot_date").schema).parquet(path)
                 .join(rows.select("snapshot_date").distinct(), "snapshot_date", "left_semi"))
     return rows.join(existing, ["poll_id", "snapshot_date"], "left_anti")
 
 
 def load_market_snapshots(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF,
-                          target: str | None = None, strict: bool = False) -> DataFrame:
+                          strict: bool = False, location: str | None = None) -> DataFrame:
     """Append decoded polls to the snapshot table (partitioned by day).
 
     Polls already in the table are skipped, so rerunning a load appends
     nothing twice."""
     polls = read_table(spark, root, "kline_polls")
-    _quarantine(spark, poll_rejects(polls), "kline_polls_quarantine", strict)
-    path = target or fresh_dir(spark, "market_snapshots")
+    _quarantine(spark, poll_rejects(polls), "kline_polls_quarantine", strict, location)
+    path = published_path(location or fresh_dir(spark, "snapshot-loads"), "market_snapshots")
     rows = new_polls_only(spark, decode_snapshots(polls, as_of_literal(as_of)), path)
     # Append mode creates the table on first use.  The rebalance lets adaptive
     # execution write about one file per day without funnelling a large day

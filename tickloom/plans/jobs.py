@@ -1,5 +1,6 @@
 """Scheduled jobs over a table root: each takes ``(spark, root)`` and returns
-the DataFrame the job publishes.
+the DataFrame the job publishes.  With a ``location``, the build jobs read the
+tables that loads published there and publish their own beside them.
 
 ``root`` is the folder holding the raw tables as ``<name>.parquet``.  The run
 clocks below are the defaults of the nightly build; pass another ``as_of`` to
@@ -12,22 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.plans import forecast as fc
 from tickloom.plans import models, reports
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import current_table, publish, read_table
 
 # Run clock of the nightly model build.
 NIGHTLY_AS_OF = "2026-03-01 00:00:00"
 
 
-def read_daily_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The daily fact over the raw tables under ``root`` (lazy)."""
+def read_daily_fact(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """The daily fact over the loaded tables (lazy)."""
     return models.daily_fact(
-        models.daily_clean(read_table(spark, root, "daily_prices")),
-        models.fear_greed_clean(read_table(spark, root, "fear_greed")))
+        models.daily_clean(current_table(spark, root, "daily_prices", location)),
+        models.fear_greed_clean(current_table(spark, root, "fear_greed", location)))
 
 
-def read_intraday_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The intraday fact over the raw snapshot table under ``root`` (lazy)."""
-    return models.intraday_fact(read_table(spark, root, "market_snapshots"))
+def read_intraday_fact(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """The intraday fact over the loaded snapshot table (lazy)."""
+    return models.intraday_fact(current_table(spark, root, "market_snapshots", location))
 
 
 def read_forecast(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF) -> DataFrame:
@@ -49,19 +50,26 @@ def fear_greed_clean(spark: SparkSession, root: str) -> DataFrame:
     return spark.table("fear_greed_clean")
 
 
-def build_daily_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The daily fact, rebuilt in full."""
-    return read_daily_fact(spark, root)
+def build_daily_fact(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """The daily fact, rebuilt in full and published."""
+    return publish(read_daily_fact(spark, root, location), spark, "daily_fact", location)
 
 
-def build_intraday_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The intraday fact, rebuilt in full."""
-    return read_intraday_fact(spark, root)
+def build_intraday_fact(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """The intraday fact, rebuilt in full and published."""
+    return publish(read_intraday_fact(spark, root, location), spark, "intraday_fact", location)
 
 
-def build_forecast_validation(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF) -> DataFrame:
-    """The rolling forecast scored against each date's last snapshot."""
-    return read_forecast(spark, root, as_of)
+def build_forecast_validation(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF,
+                              location: str | None = None) -> DataFrame:
+    """The rolling forecast scored against each date's last snapshot.
+
+    Both facts are rebuilt and published first; the forecast reads them from
+    there and is published in date order.
+    """
+    forecast = fc.forecast_validation(build_daily_fact(spark, root, location),
+                                      build_intraday_fact(spark, root, location), as_of)
+    return publish(forecast, spark, "forecast_validation", location, sort_by=["prediction_date", "symbol"])
 
 
 def trailing_mean_return(spark: SparkSession, root: str, lookback: int = fc.LOOKBACK) -> DataFrame:

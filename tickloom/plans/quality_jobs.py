@@ -18,7 +18,7 @@ from tickloom.operators.quality import Rule
 from tickloom.plans import forecast as fc
 from tickloom.plans import models
 from tickloom.plans.jobs import NIGHTLY_AS_OF
-from tickloom.sources.tables import publish, read_table
+from tickloom.sources.tables import current_table, publish, read_table
 
 # Clock the freshness checks grade against.
 FRESHNESS_AS_OF = "2026-01-01 12:00:00"
@@ -60,6 +60,8 @@ TEST_SUITE: dict[str, list[Rule]] = {
     + [Rule("forecast_validation", "unique", ["symbol", "prediction_date"])],
 }
 
+RAW_TABLES = ("daily_prices", "fear_greed", "market_snapshots")
+
 # Relations of the nightly build, in dependency order, with what each reads.
 BUILD_ORDER = [
     ("daily_clean", ["daily_prices"]),
@@ -70,15 +72,27 @@ BUILD_ORDER = [
 ]
 
 
+def define(name: str, rel: dict[str, DataFrame], as_of) -> DataFrame:
+    """A relation of the nightly build over the relations it reads, taken from ``rel``."""
+    match name:
+        case "daily_clean":
+            return models.daily_clean(rel["daily_prices"])
+        case "fear_greed_clean":
+            return models.fear_greed_clean(rel["fear_greed"])
+        case "daily_fact":
+            return models.daily_fact(rel["daily_clean"], rel["fear_greed_clean"])
+        case "intraday_fact":
+            return models.intraday_fact(rel["market_snapshots"])
+        case "forecast_validation":
+            return fc.forecast_validation(rel["daily_fact"], rel["intraday_fact"], as_of)
+    raise ValueError(f"unknown relation {name}")
+
+
 def relations(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF) -> dict[str, DataFrame]:
     """All relations of the model graph, lazily defined over the raw tables."""
-    raw = {n: read_table(spark, root, n) for n in ("daily_prices", "fear_greed", "market_snapshots")}
-    rel = dict(raw)
-    rel["daily_clean"] = models.daily_clean(raw["daily_prices"])
-    rel["fear_greed_clean"] = models.fear_greed_clean(raw["fear_greed"])
-    rel["daily_fact"] = models.daily_fact(rel["daily_clean"], rel["fear_greed_clean"])
-    rel["intraday_fact"] = models.intraday_fact(raw["market_snapshots"])
-    rel["forecast_validation"] = fc.forecast_validation(rel["daily_fact"], rel["intraday_fact"], as_of)
+    rel = {name: read_table(spark, root, name) for name in RAW_TABLES}
+    for name, _ in BUILD_ORDER:
+        rel[name] = define(name, rel, as_of)
     return rel
 
 
@@ -153,33 +167,35 @@ BUILD_SCHEMA = T.StructType([
     T.StructField("row_count", T.LongType()), T.StructField("failed_tests", T.IntegerType())])
 
 
-def nightly_model_build(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF) -> DataFrame:
+def nightly_model_build(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF,
+                        location: str | None = None) -> DataFrame:
     """Build the relations in dependency order, testing each one.
 
     A relation is built only when every test of every relation it reads
     (raw tables included) passed and those inputs were built.  Views are
-    published as temporary views, tables written to a fresh folder below the
-    shared folder; a skipped relation is left as it was.  Test failures are
+    published as temporary views, tables by name at ``location``, and later
+    relations read them from there; a skipped table keeps its last version.
+    Test failures are
     recorded, not raised.  Only the per-test failure counts (a few numbers)
     come back to the driver to decide what to build next.
     """
-    rel = relations(spark, root, as_of)
+    rel = {name: current_table(spark, root, name, location) for name in RAW_TABLES}
     ok: dict[str, bool] = {}
-    for raw in ("daily_prices", "fear_greed", "market_snapshots"):
+    for raw in RAW_TABLES:
         report = q.rule_report(rel[raw], TEST_SUITE[raw])
         ok[raw] = report.filter(F.col("status") == "fail").count() == 0
-    built = {"daily_prices", "fear_greed", "market_snapshots"}
+    built = set(RAW_TABLES)
     results = []
     for name, inputs in BUILD_ORDER:
         if not all(i in built and ok.get(i, False) for i in inputs):
             results.append((name, "skipped", None, None))
             continue
-        df = rel[name]
+        df = define(name, rel, as_of)
         if name.endswith("_clean"):
             df.createOrReplaceTempView(name)
             df = spark.table(name)
         else:
-            df = publish(df, spark, name)
+            df = publish(df, spark, name, location)
             df.createOrReplaceTempView(name)
         rel[name] = df
         report = q.rule_report(df, TEST_SUITE[name])
