@@ -1,5 +1,8 @@
 """Language and toxicity: held-out accuracy on the sample tables, and defined results for odd rows."""
 
+import random
+from string import ascii_lowercase
+
 import pytest
 from helpers import documents
 from pyspark.sql import functions as F
@@ -7,6 +10,12 @@ from pyspark.sql import functions as F
 from tickloom.llm import language, toxicity
 
 
+def made_up_words(seed):
+    """Three words of random letters, made up for the test."""
+    pick = random.Random(seed)
+    return " ".join("".join(pick.choices(ascii_lowercase, k=8)) for _ in range(3))
+
+
 @pytest.fixture(scope="module")
 def tables(spark, data_dir):
     return {name: spark.read.parquet(f"{data_dir}/sf0.01/{name}.parquet") for name in ("documents", "labels")}
@@ -46,6 +55,30 @@ def test_languages_of_odd_rows(spark, tables):
     assert language.predict_languages(docs.limit(0), model).count() == 0
 
 
+def test_languages_with_few_labelled_texts_are_learned(spark):
+    rows = [(i, "the that with and this from " * 5, "en") for i in range(9)]
+    rows += [(9, "der die das und nicht ist " * 5, "de")]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    asked = spark.createDataFrame([(1, "nicht das und die"), (2, "this and that")], "doc_id long, text string")
+    found = {r["doc_id"]: r["lang_pred"] for r in language.predict_languages(asked, model).collect()}
+    assert found == {1: "de", 2: "en"}
+
+
+def test_more_than_256_languages_are_learned(spark):
+    # Made-up languages, each with three words of its own.
+    words = [made_up_words(i) for i in range(300)]
+    docs = spark.createDataFrame([(i, f"{text} " * 4, f"l{i}") for i, text in enumerate(words)],
+                                 "doc_id long, text string, lang string")
+    found = language.predict_languages(docs, language.train(docs)).collect()
+    assert [r["lang_pred"] for r in found if r["lang_pred"] != f"l{r['doc_id']}"] == []
+
+
+def test_texts_stay_when_no_language_is_labelled(spark):
+    docs = documents(spark)
+    kept = language.keep_identified(docs, language.train(docs))
+    assert kept.count() == docs.filter(r"text rlike '\\p{L}'").count() > 0
+
+
 def test_toxicity_of_unseen_texts(spark, data_dir):
     unseen = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{name}.parquet") for name in ("documents", "labels"))

@@ -6,9 +6,11 @@ enters the set only if the log-likelihood it adds beats a penalty.  Most texts
 need no iteration: the likelihood is concave in the proportions, so the slope
 at "one language only" bounds what any mixture could add.
 
+Every labelled language is learned, however few its texts.  A model takes 128 KB
+for each language.
+
 Defined results: NULL texts and texts without a letter are ``und`` with score
-0; so is every text when no labelled row exists.  Languages with fewer than
-``MIN_DOCUMENTS`` labelled texts are not learned.
+0.  So is every text when no labelled row exists, as there is no name to give.
 """
 
 from __future__ import annotations
@@ -25,8 +27,12 @@ from pyspark.sql import functions as F
 from tickloom.llm.text import column, map_texts, utf8_blocks
 
 BUCKET_BITS = 15
-MIN_DOCUMENTS = 5
 UNDETERMINED = "und"
+#: Weight of all languages' counts together in each language's model.  It is the same for
+#: every language, so a 4-gram that none of them knows speaks for none.
+SHARED_WEIGHT = 0.1
+#: Languages looked up together, which bounds the memory that a block of texts takes.
+LANGUAGES_AT_ONCE = 32
 #: Neighbouring 4-grams overlap, so four of them count as one observation.
 OVERLAP = 4.0
 
@@ -62,38 +68,55 @@ def gram_buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return buckets[inside], first
 
 
-def train(labelled: DataFrame, max_documents: int = 12_000) -> LanguageModel:
+def train(labelled: DataFrame, max_documents: int = 12_000, least_each: int = 20) -> LanguageModel:
     """Learn one model per language from ``labelled`` (text, lang).
 
-    Counts come from an even sample of at most about ``max_documents`` texts
-    per run, shared equally by the languages.
+    Counts come from an even sample of about ``max_documents`` texts, shared
+    equally by the languages, but of ``least_each`` texts for each of them.
     """
-    rows = labelled.filter("text is not null and lang is not null").select("text", "lang")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count()
-             .filter(F.col("count") >= MIN_DOCUMENTS).orderBy(F.desc("count")).limit(256).collect()}
+    rows = labelled.filter("text is not null and lang is not null").filter(
+        F.col("lang") != UNDETERMINED).select("text", "lang")
+    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(sizes, key=lambda lang: (-sizes[lang], lang))
     if not languages:
         return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0), dtype=np.float32))
-    shares = {lang: min(1.0, max_documents / len(languages) / size) for lang, size in sizes.items()}
+    each = max(least_each, max_documents / len(languages))
+    shares = {lang: min(1.0, each / size) for lang, size in sizes.items()}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(languages), 1 << BUCKET_BITS), dtype=np.int64)
         for batch in batches:
             codes = pc.index_in(batch.column(1), pa.array(languages)).to_numpy(zero_copy_only=False)
             for first, end, data, offsets in utf8_blocks(pc.utf8_lower(column(batch, "text"))):
                 buckets, starts = gram_buckets(data, offsets)
                 key = np.repeat(codes[first:end].astype(np.int64), np.diff(starts)) << BUCKET_BITS
-                counts += np.bincount(key + buckets, minlength=counts.size).reshape(counts.shape)
-        key = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(counts.ravel()[key])], names=["key", "n"])
+                key, n = np.unique(key + buckets, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], names=["key", "n"])
 
     sample = rows.sampleBy("lang", shares, seed=7).repartition(8)
-    totals = map_texts(sample, count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.full(len(languages) << BUCKET_BITS, 0.1)
-    counts[totals["key"].to_numpy()] += totals["n"].to_numpy()
-    counts = counts.reshape(len(languages), -1)
-    logs = np.log(counts / counts.sum(axis=1, keepdims=True))
-    return LanguageModel(languages, np.ascontiguousarray(logs.T, dtype=np.float32))
+    totals = map_texts(sample, count, "key long, n long").groupBy("key").agg(
+        F.sum("n").alias("n")).toArrow().sort_by("key")
+    return _model(languages, totals["key"].to_numpy(), totals["n"].to_numpy())
+
+
+def _model(languages: list[str], key: np.ndarray, n: np.ndarray) -> LanguageModel:
+    """The model from the count ``n`` of each (language, bucket) in ``key``, in ascending order."""
+    buckets = key & ((1 << BUCKET_BITS) - 1)
+    shared = np.bincount(buckets, n, minlength=1 << BUCKET_BITS) + 0.1
+    shared *= SHARED_WEIGHT / shared.sum()
+    logs = np.empty((1 << BUCKET_BITS, len(languages)), dtype=np.float32)
+    bounds = np.searchsorted(key, np.arange(len(languages) + 1) << BUCKET_BITS)
+    for i, (first, end) in enumerate(zip(bounds, bounds[1:])):
+        own = shared.copy()
+        own[buckets[first:end]] += (1 - SHARED_WEIGHT) * n[first:end] / max(n[first:end].sum(), 1)
+        logs[:, i] = np.log(own)
+    return LanguageModel(languages, logs)
+
+
+def _look_up(model: LanguageModel, buckets: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Log-probabilities of the 4-grams, a few languages at a time."""
+    for first in range(0, len(model.languages), LANGUAGES_AT_ONCE):
+        part = slice(first, first + LANGUAGES_AT_ONCE)
+        yield part, model.log_probabilities[:, part].take(buckets, axis=0)
 
 
 def fit_proportions(likelihoods: np.ndarray, weights: np.ndarray, rounds: int = 60
@@ -117,22 +140,36 @@ def fit_proportions(likelihoods: np.ndarray, weights: np.ndarray, rounds: int =
 def select_languages(model: LanguageModel, buckets: np.ndarray, best: int, penalty: float) -> np.ndarray:
     """Proportions over the language set that wins by penalised likelihood, grown from ``best``."""
     grams, weights = np.unique(buckets, return_counts=True)
-    logs = model.log_probabilities[grams].astype(np.float64)
-    likelihoods = np.exp(logs - logs.max(axis=1, keepdims=True))
-    chosen, shares = [best], np.ones(1)
-    reached = float(weights @ np.log(likelihoods[:, best]))
+    own = model.log_probabilities[grams, best].astype(np.float64)
+    likelihoods = np.ones((len(grams), 1))  # relative to the language ``best``
+    chosen, shares, reached = [best], np.ones(1), 0.0
     while len(chosen) < len(model.languages):
-        fits = [(fit_proportions(likelihoods[:, [*chosen, new]], weights), new)
-                for new in range(len(model.languages)) if new not in chosen]
-        (new_shares, likelihood), new = max(fits, key=lambda fit: fit[0][1])
-        if likelihood - reached <= penalty:
+        # No language can add more than the slope towards it, so most need no fit.
+        pull = weights / (likelihoods @ shares)
+        slopes = np.concatenate([pull @ np.exp(logs - own[:, None]) for _, logs in _look_up(model, grams)])
+        slopes -= weights.sum()
+        slopes[chosen] = -np.inf
+        gain, found = penalty, None
+        for new in np.argsort(-slopes):
+            if slopes[new] <= gain:
+                break
+            joined = np.column_stack([likelihoods, np.exp(model.log_probabilities[grams, new] - own)])
+            new_shares, likelihood = fit_proportions(joined, weights)
+            if likelihood - reached > gain:
+                gain, found = likelihood - reached, (int(new), joined, new_shares)
+        if found is None:
             break
-        chosen, shares, reached = [*chosen, new], new_shares, likelihood
+        new, likelihoods, shares = found
+        chosen, reached = [*chosen, new], reached + gain
     proportions = np.zeros(len(model.languages))
     proportions[chosen] = shares
     return proportions
 
 
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
+
+
 def identify(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Code of each text's main language (-1: undetermined) and its score from 0 to 1.
 
@@ -148,12 +185,12 @@ def identify(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndar
         rows = np.flatnonzero(counts)
         if not len(rows):
             continue
-        logs = model.log_probabilities[buckets]
-        totals = np.add.reduceat(logs, starts[rows], axis=0, dtype=np.float64)
+        totals = np.concatenate([np.add.reduceat(logs, starts[rows], axis=0, dtype=np.float64)
+                                 for _, logs in _look_up(model, buckets)], axis=1)
         best = totals.argmax(axis=1)
-        own = np.take_along_axis(logs, np.repeat(best, counts[rows])[:, None], axis=1)
-        gains = np.add.reduceat(np.exp(np.minimum(logs - own, 60)), starts[rows], axis=0, dtype=np.float64)
-        gains = gains.max(axis=1) - counts[rows]
+        own = model.log_probabilities[buckets, np.repeat(best, counts[rows])][:, None]
+        gains = np.max([np.add.reduceat(np.exp(logs - own), starts[rows], axis=0, dtype=np.float64).max(axis=1)
+                        for _, logs in _look_up(model, buckets)], axis=0) - counts[rows]
         penalties = OVERLAP * (2 + np.log(counts[rows]))
         rival = np.exp((totals - totals.max(axis=1, keepdims=True)) / OVERLAP)
         score = 1 / rival.sum(axis=1)
@@ -164,7 +201,7 @@ def identify(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndar
             score[i] = proportions[best[i]] * max(score[i], 1 / len(model.languages))
         codes[first + rows], scores[first + rows] = best, score
     # Texts too short for a 4-gram get the commonest language.
-    has_letter = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
+    has_letter = _has_letter(texts)
     short = has_letter & (codes < 0)
     codes[short], scores[short] = 0, 1 / len(model.languages)
     codes[~has_letter], scores[~has_letter] = -1, 0
@@ -187,10 +224,15 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs`` whose text has a determined language, with all their columns."""
+    """The rows of ``docs`` whose text has a determined language, with all their columns.
+
+    Without a learned language, every text with a letter stays.
+    """
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(identify(model, column(batch, "text"))[0] >= 0))
+            texts = column(batch, "text")
+            kept = identify(model, texts)[0] >= 0 if model.languages else _has_letter(texts)
+            yield batch.filter(pa.array(kept))
 
     return map_texts(docs, keep, docs.schema)
