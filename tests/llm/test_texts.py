@@ -79,6 +79,19 @@ def test_texts_stay_when_no_language_is_labelled(spark):
     assert kept.count() == docs.filter(r"text rlike '\\p{L}'").count() > 0
 
 
+def test_texts_of_unknown_languages_are_dropped(spark, tables):
+    docs = tables["documents"]
+    unseen = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.train(docs.filter(~unseen))
+    clean = docs.filter(unseen)
+    assert language.keep_identified(clean, model).count() == clean.count()
+    noise = [(i, " ".join(made_up_words(50 * i + j) for j in range(20))) for i in range(40)]
+    assert language.keep_identified(spark.createDataFrame(noise, "doc_id long, text string"), model).count() == 0
+    without_german = language.train(docs.filter("lang != 'de'"))
+    german = docs.filter("lang = 'de' and n_chars > 500")
+    assert language.keep_identified(german, without_german).count() < 0.1 * german.count()
+
+
 def test_toxicity_of_unseen_texts(spark, data_dir):
     unseen = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{name}.parquet") for name in ("documents", "labels"))

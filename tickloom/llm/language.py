@@ -6,6 +6,10 @@ enters the set only if the log-likelihood it adds beats a penalty.  Most texts
 need no iteration: the likelihood is concave in the proportions, so the slope
 at "one language only" bounds what any mixture could add.
 
+A text is in an unknown language if its likelihood lies far below that of
+labelled texts, on the way to that of random letters.  It still gets the name of
+the likeliest language, but ``keep_identified`` drops it.
+
 Every labelled language is learned, however few its texts.  A model takes 128 KB
 for each language.
 
@@ -33,6 +37,14 @@ UNDETERMINED = "und"
 SHARED_WEIGHT = 0.1
 #: Languages looked up together, which bounds the memory that a block of texts takes.
 LANGUAGES_AT_ONCE = 32
+#: How far from typical (0) to random letters (1) a text of a known language may lie.
+#: Held-out clean texts stay within 0.15, and texts of a language left out start near 0.3.
+KNOWN_UP_TO = 0.25
+#: A language learned from few 4-grams gets room for what it has not seen: this many divided
+#: by their number, up to half of the way.
+FEW_GRAMS, MOST_ROOM = 1000, 0.5
+#: So many 4-grams of a text may be anything, such as a name or a code, and prove nothing.
+FREE_GRAMS = 24
 #: Neighbouring 4-grams overlap, so four of them count as one observation.
 OVERLAP = 4.0
 
@@ -44,17 +56,24 @@ _SEEN = np.array([b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(25
 class LanguageModel:
     """Log-probability of each hashed 4-gram in each language, shape (buckets, languages).
 
-    The languages come in descending order of their labelled texts.
+    The languages come in descending order of their labelled texts.  ``typical``
+    and ``random`` are the mean log-probabilities of a 4-gram in unseen texts of
+    the language and in random letters; ``reach`` is how far from one to the
+    other its texts may lie.
     """
 
     languages: list[str]
     log_probabilities: np.ndarray
+    typical: np.ndarray
+    random: np.ndarray
+    reach: np.ndarray
 
 
 def gram_buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashed 4-grams of a block of lower-case texts, and the first gram of each text.
 
-    The grams that start in the last three bytes of a text are left out.
+    The grams that start in the last three bytes of a text are left out, and so
+    are those without two letters in a row, which tell nothing about a language.
     """
     seen = np.append(_SEEN[data], np.zeros(3, dtype=np.uint32))
     grams = (seen[:-3] | seen[1:-2] << np.uint32(8) | seen[2:-1] << np.uint32(16) | seen[3:] << np.uint32(24))
@@ -63,7 +82,9 @@ def gram_buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     for back in (1, 2, 3):
         ends = offsets[1:] - back
         inside[ends[ends >= offsets[:-1]]] = False
-    inside &= grams != 0x20202020
+    letters = seen != 0x20
+    pairs = letters[:-1] & letters[1:]
+    inside &= pairs[:-2] | pairs[1:-1] | pairs[2:]
     first = np.append(0, np.cumsum(inside))[offsets]
     return buckets[inside], first
 
@@ -79,7 +100,7 @@ def train(labelled: DataFrame, max_documents: int = 12_000, least_each: int = 20
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(sizes, key=lambda lang: (-sizes[lang], lang))
     if not languages:
-        return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0), dtype=np.float32))
+        return _model([], np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))
     each = max(least_each, max_documents / len(languages))
     shares = {lang: min(1.0, each / size) for lang, size in sizes.items()}
 
@@ -102,14 +123,22 @@ def _model(languages: list[str], key: np.ndarray, n: np.ndarray) -> LanguageMode
     """The model from the count ``n`` of each (language, bucket) in ``key``, in ascending order."""
     buckets = key & ((1 << BUCKET_BITS) - 1)
     shared = np.bincount(buckets, n, minlength=1 << BUCKET_BITS) + 0.1
-    shared *= SHARED_WEIGHT / shared.sum()
+    scale = SHARED_WEIGHT / shared.sum()
+    shared *= scale
     logs = np.empty((1 << BUCKET_BITS, len(languages)), dtype=np.float32)
     bounds = np.searchsorted(key, np.arange(len(languages) + 1) << BUCKET_BITS)
+    typical, sizes = np.zeros(len(languages)), np.zeros(len(languages))
     for i, (first, end) in enumerate(zip(bounds, bounds[1:])):
+        held, times = buckets[first:end], n[first:end]
+        sizes[i] = max(times.sum(), 1)
         own = shared.copy()
-        own[buckets[first:end]] += (1 - SHARED_WEIGHT) * n[first:end] / max(n[first:end].sum(), 1)
+        own[held] += (1 - SHARED_WEIGHT) * times / sizes[i]
         logs[:, i] = np.log(own)
-    return LanguageModel(languages, logs)
+        # Each 4-gram is judged as if it had not been counted itself, as in an unseen text.
+        unseen = (1 - SHARED_WEIGHT) * (times - 1) / sizes[i] + shared[held] - scale
+        typical[i] = times @ np.log(unseen) / sizes[i]
+    reach = KNOWN_UP_TO + np.minimum(FEW_GRAMS / np.maximum(sizes, 1), MOST_ROOM)
+    return LanguageModel(languages, logs, typical, logs.mean(axis=0, dtype=np.float64), reach)
 
 
 def _look_up(model: LanguageModel, buckets: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
@@ -137,8 +166,12 @@ def fit_proportions(likelihoods: np.ndarray, weights: np.ndarray, rounds: int =
     return share, float(weights @ np.log(likelihoods @ share))
 
 
-def select_languages(model: LanguageModel, buckets: np.ndarray, best: int, penalty: float) -> np.ndarray:
-    """Proportions over the language set that wins by penalised likelihood, grown from ``best``."""
+def select_languages(model: LanguageModel, buckets: np.ndarray, best: int, penalty: float
+                     ) -> tuple[np.ndarray, float]:
+    """Proportions over the language set that wins by penalised likelihood, grown from ``best``.
+
+    Also returns the log-likelihood that the set adds to that of ``best`` alone.
+    """
     grams, weights = np.unique(buckets, return_counts=True)
     own = model.log_probabilities[grams, best].astype(np.float64)
     likelihoods = np.ones((len(grams), 1))  # relative to the language ``best``
@@ -163,22 +196,33 @@ def select_languages(model: LanguageModel, buckets: np.ndarray, best: int, penal
         chosen, reached = [*chosen, new], reached + gain
     proportions = np.zeros(len(model.languages))
     proportions[chosen] = shares
-    return proportions
+    return proportions, reached
 
 
 def _has_letter(texts: pa.Array) -> np.ndarray:
     return pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
 
 
-def identify(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Code of each text's main language (-1: undetermined) and its score from 0 to 1.
+def is_known(model: LanguageModel, proportions: np.ndarray, likelihood: np.ndarray, grams: np.ndarray
+             ) -> np.ndarray:
+    """Whether texts with so many 4-grams and such log-likelihoods are in learned languages.
+
+    ``proportions`` has one row per text and one column per language.
+    """
+    typical, random = proportions @ model.typical, proportions @ model.random
+    allowed = proportions @ model.reach + FREE_GRAMS / grams
+    return typical - likelihood / grams <= allowed * np.maximum(typical - random, 1)
+
+
+def identify(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Code of each text's main language (-1: undetermined), its score from 0 to 1, and if it is known.
 
     The score is the language's share of the text times the chance that it
     beats every other language as the only one.
     """
-    codes, scores = np.full(len(texts), -1), np.zeros(len(texts))
+    codes, scores, known = np.full(len(texts), -1), np.zeros(len(texts)), np.ones(len(texts), dtype=bool)
     if not model.languages:
-        return codes, scores
+        return codes, scores, known
     for first, end, data, offsets in utf8_blocks(pc.utf8_lower(texts)):
         buckets, starts = gram_buckets(data, offsets)
         counts = np.diff(starts)
@@ -194,18 +238,22 @@ def identify(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndar
         penalties = OVERLAP * (2 + np.log(counts[rows]))
         rival = np.exp((totals - totals.max(axis=1, keepdims=True)) / OVERLAP)
         score = 1 / rival.sum(axis=1)
+        likelihood, proportions = totals.max(axis=1), np.zeros(totals.shape)
+        proportions[np.arange(len(rows)), best] = 1
         for i in np.flatnonzero(gains > penalties):
             own_grams = buckets[starts[rows[i]]:starts[rows[i]] + counts[rows[i]]]
-            proportions = select_languages(model, own_grams, int(best[i]), float(penalties[i]))
-            best[i] = proportions.argmax()
-            score[i] = proportions[best[i]] * max(score[i], 1 / len(model.languages))
+            proportions[i], added = select_languages(model, own_grams, int(best[i]), float(penalties[i]))
+            likelihood[i] += added
+            best[i] = proportions[i].argmax()
+            score[i] = proportions[i, best[i]] * max(score[i], 1 / len(model.languages))
         codes[first + rows], scores[first + rows] = best, score
+        known[first + rows] = is_known(model, proportions, likelihood, counts[rows])
     # Texts too short for a 4-gram get the commonest language.
     has_letter = _has_letter(texts)
     short = has_letter & (codes < 0)
     codes[short], scores[short] = 0, 1 / len(model.languages)
     codes[~has_letter], scores[~has_letter] = -1, 0
-    return codes, scores
+    return codes, scores, known
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -214,7 +262,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes, scores = identify(model, column(batch, "text"))
+            codes, scores, _ = identify(model, column(batch, "text"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), names.take(pa.array(codes % len(names))), pa.array(scores)],
                 names=["doc_id", "lang_pred", "score"])
@@ -224,7 +272,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs`` whose text has a determined language, with all their columns.
+    """The rows of ``docs`` whose text is in a learned language, with all their columns.
 
     Without a learned language, every text with a letter stays.
     """
@@ -232,7 +280,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = column(batch, "text")
-            kept = identify(model, texts)[0] >= 0 if model.languages else _has_letter(texts)
-            yield batch.filter(pa.array(kept))
+            known = identify(model, texts)[2]
+            yield batch.filter(pa.array(known & _has_letter(texts)))
 
     return map_texts(docs, keep, docs.schema)
