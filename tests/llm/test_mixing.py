@@ -32,6 +32,21 @@ def test_no_domain_shrinks_by_default(spark, data_dir):
     assert rated.agg(F.min("rate")).first()[0] > 0.99
 
 
+def test_domains_beyond_the_limit_are_raised_too(spark):
+    # Made-up languages with words of their own: two common ones and three rare ones.
+    words = {"a": "bada gabada", "b": "kelo mekelo", "c": "tipu ritipu", "d": "sovy nesovy", "e": "hujix fuhujix"}
+    counts = {"a": 60, "b": 50, "c": 4, "d": 3, "e": 2}
+    rows = [(f"{words[name]} " * 30, name) for name, n in counts.items() for _ in range(n)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    model = mixing.train(docs, domain="lang", max_domains=2)
+    assert model.domains == ["a", "b", mixing.RARER]
+    rated = mixing.fit_rates(mixing.describe(docs, model), model, mixing.flattened_weights)
+    found = {r["lang"]: r for r in rated.groupBy("lang").agg(
+        F.min("rate").alias("rate"), F.min(F.col("posterior")[2]).alias("rarer")).collect()}
+    assert all(found[name]["rarer"] > 0.9 for name in "cde")
+    assert min(found[name]["rate"] for name in "cde") > 2 * max(found[name]["rate"] for name in "ab")
+
+
 def test_odd_rows(spark, data_dir):
     docs = documents(spark)
     untaught = mixing.train(docs, domain="lang")

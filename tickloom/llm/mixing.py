@@ -7,6 +7,9 @@ document is taken.  They minimise the squared relative differences between
 expected and wanted domain totals, by projected gradient steps.  A step needs
 one sum per domain, so nothing but these sums reaches the driver.
 
+Beyond a number of domains, the rarer ones are told apart from the common ones but
+not from each other: they share one posterior, whose target is the sum of theirs.
+
 Domains differ in size, so differences are taken relative to a domain's total.
 With that scale a step of length 1 never overshoots.
 
@@ -18,7 +21,7 @@ Columns named ``tokens``, ``posterior`` or ``rate`` in the input are replaced.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from math import log
 from operator import add
@@ -31,15 +34,21 @@ from tickloom.llm.storage import store
 #: Counts of overlapping letter groups are not independent; so many weigh as one.
 OVERLAP = 4.0
 BYTES_PER_TOKEN = 4
+#: Name of the domain that stands for all the rarer ones.
+RARER = "(rarer domains)"
 
 
 @dataclass
 class DomainModel:
-    """Occurrences per byte of each letter group in each domain."""
+    """Occurrences per byte of each letter group in each domain.
+
+    If the last domain is ``RARER``, ``rarer`` has the share of each domain in it.
+    """
 
     domains: list[str]
     groups: list[str]
     frequencies: list[list[float]]
+    rarer: list[float] = field(default_factory=list)
 
 
 def _occurrences(group: str) -> Column:
@@ -52,15 +61,19 @@ def train(labelled: DataFrame, domain: str, max_documents: int = 2000, groups_ea
     """Learn from ``labelled`` (text and the column ``domain``).
 
     Uses an even sample of at most about ``max_documents`` labelled texts, shared
-    equally by the ``max_domains`` commonest domains, and ``groups_each`` telling
-    groups of three letters for each domain.
+    equally by the ``max_domains`` commonest domains and the rarer ones together,
+    and ``groups_each`` telling groups of three letters for each of these.
     """
     rows = labelled.select("text", F.col(domain).cast("string").alias("domain")).filter(
         "text is not null and text != '' and domain is not null")
-    sizes = {r["domain"]: r["count"] for r in rows.groupBy("domain").count()
-             .orderBy(F.desc("count"), "domain").limit(max_domains).collect()}
-    if not sizes:
+    found = rows.groupBy("domain").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes")) \
+        .orderBy(F.desc("n"), "domain").collect()
+    if not found:
         return DomainModel([], [], [])
+    sizes, rare = {r["domain"]: r["n"] for r in found[:max_domains]}, found[max_domains:]
+    if rare:
+        rows = rows.withColumn("domain", F.when(F.col("domain").isin(*sizes), F.col("domain")).otherwise(RARER))
+        sizes[RARER] = sum(r["n"] for r in rare)
     shares = {name: min(1.0, max_documents / len(sizes) / size) for name, size in sizes.items()}
     sample = store(rows.sampleBy("domain", shares, seed=3), "mixing-sample")
     words = sample.select("domain", F.explode(F.split("text", r"\s+")).alias("word")).filter(
@@ -75,9 +88,11 @@ def train(labelled: DataFrame, domain: str, max_documents: int = 2000, groups_ea
     groups = sorted({r["group"] for r in told.withColumn("place", place)
                      .filter(F.col("place") <= groups_each).select("group").collect()})
     totals = sample.groupBy("domain").agg(F.sum(F.octet_length("text")).alias("bytes"), *(
-        F.sum(_occurrences(group)).alias(f"n{i}") for i, group in enumerate(groups))).orderBy("domain").collect()
+        F.sum(_occurrences(group)).alias(f"n{i}") for i, group in enumerate(groups))).collect()
+    totals.sort(key=lambda r: (r["domain"] == RARER, r["domain"]))
     return DomainModel([r["domain"] for r in totals], groups,
-                       [[(r[f"n{i}"] + 0.5) / (r["bytes"] + 1) for i in range(len(groups))] for r in totals])
+                       [[(r[f"n{i}"] + 0.5) / (r["bytes"] + 1) for i in range(len(groups))] for r in totals],
+                       [r["bytes"] / sum(r["bytes"] for r in rare) for r in rare])
 
 
 def describe(docs: DataFrame, model: DomainModel) -> DataFrame:
@@ -102,12 +117,20 @@ def flattened_weights(totals: list[float], power: float = 0.7) -> list[float]:
     return [total ** power for total in totals]
 
 
+def _targets(model: DomainModel, weights: Callable[[list[float]], list[float]], totals: list[float]) -> list[float]:
+    """The weights of the model's domains, each rarer domain weighted by its own total."""
+    if not model.rarer:
+        return weights(totals)
+    each = weights([*totals[:-1], *(totals[-1] * share for share in model.rarer)])
+    return [*each[:len(totals) - 1], sum(each[len(totals) - 1:])]
+
+
 def fit_rates(described: DataFrame, model: DomainModel, weights: Callable[[list[float]], list[float]],
               tolerance: float = 1e-3, max_steps: int = 60) -> DataFrame:
     """Add ``rate``, how often to take each document, to the rows of ``describe``.
 
     ``weights`` gives the domains' target weights from their present token
-    totals.  The mix is as small as it can be without taking less of any domain
+    totals, with the rarer domains last and one by one.  The mix is as small as it can be without taking less of any domain
     than there is.
     """
     rows = store(described.drop("rate"), "mixing")
@@ -121,7 +144,7 @@ def fit_rates(described: DataFrame, model: DomainModel, weights: Callable[[list[
     present = totals(rate) if count else []
     if not any(present):
         return rows.withColumn("rate", rate)
-    wanted = [w if t else 0.0 for w, t in zip(weights(present), present)]
+    wanted = [w if t else 0.0 for w, t in zip(_targets(model, weights, present), present)]
     size = max(t / w for t, w in zip(present, wanted) if w)
     reached = present
     for _ in range(max_steps):
