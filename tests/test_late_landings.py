@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from tickloom.plans import trades as tp
 from tickloom.sources.schemas import KLINE_POLLS, MARKET_SNAPSHOTS, TRADES
 from tickloom.streaming import loads, trades
 from tickloom.streaming.common import KeyedDeltaTable
@@ -19,6 +20,31 @@ def test_a_file_stamped_hours_earlier_keeps_its_trades(spark, tmp_path):
     assert sorted(r["trade_id"] for r in spark.read.parquet(str(tmp_path / "sink")).collect()) == [1, 2, 3, 4]
 
 
+def test_live_rows_count_a_trade_that_comes_ten_days_late(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+
+    def land(*rows):
+        trades_landed = [(i, "ABCD-USD", NOON + dt.timedelta(days=day, hours=hour), price, 1.0, True, NOON)
+                         for i, day, hour, price in rows]
+        spark.createDataFrame(trades_landed, TRADES).coalesce(1).write.mode("append").parquet(landing)
+
+    def check():
+        for stream, batch, name in ((trades.stream_trade_daily_bars, tp.daily_bars, "bars"),
+                                    (trades.stream_trade_day_to_date, tp.day_to_date_candles, "candles")):
+            live = stream(spark, landing, str(tmp_path / name), str(tmp_path / f"{name}-state")).current()
+            wanted = batch(spark.read.schema(TRADES).parquet(landing)).select(*live.columns)
+            assert sorted(map(tuple, live.collect())) == sorted(map(tuple, wanted.collect()))
+
+    land((1, 0, 0, 5.0), (2, 0, 1, 6.0), (9, -20, 0, 1.0))
+    land((3, 10, 0, 7.0))
+    land((4, 0, 2, 9.0), (1, 0, 0, 5.0), (5, 10, 1, 8.0))
+    check()
+    land((6, 0, -1, 2.0), (7, 6, 0, 3.0), (8, 7, 0, 4.0))
+    check()
+    late = trades.read_late_trades(spark, str(tmp_path / "bars"))
+    assert {r["trade_id"] for r in late.collect()} == {1, 4, 6, 7}
+
+
 def test_a_first_batch_of_rejected_polls_leaves_a_readable_sink(spark, tmp_path):
     poll = (1, "ABCD-USD", NOON, "[]", None, NOON)
     spark.createDataFrame([poll], KLINE_POLLS).write.parquet(str(tmp_path / "landing"))

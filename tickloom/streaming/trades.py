@@ -1,22 +1,29 @@
-"""Streaming views of the trade feed: exactly-once trades and live bars."""
+"""Streaming views of the trade feed: exactly-once trades and live bars.
+
+Live bars and candles hold state for recent days only.  A trade for a day whose
+state was released goes to a table of late trades, and its day is rebuilt from all
+landed trades.  So landed files must stay for as long as trades of their days can
+still arrive.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickloom.functions.columns import utc_instant
 from tickloom.plans import trades as tp
 from tickloom.sources.schemas import TRADES
+from tickloom.sources.tables import table_exists
 from tickloom.streaming.common import (
     KeyedDeltaTable, landing_time, once_per_batch, read_landing, run_available,
 )
 
 # Re-delivered trades land within this much time of the first copy.
 REDELIVERY_WINDOW = "1 hour"
-# Trades arrive at most this long after their trade time.
-LATENESS_ALLOWANCE = "4 days"
+# A day's state is kept until a trade this many days younger than the day's end has come.
+LATENESS_DAYS = 4
 
 
 def stream_trades_dedup(spark: SparkSession, landing: str, sink: str, checkpoint: str,
@@ -37,16 +44,76 @@ def stream_trades_dedup(spark: SparkSession, landing: str, sink: str, checkpoint
     return run_available(writer, checkpoint)
 
 
+def _day_end() -> Column:
+    """The end of a trade's day: a day is open to all its trades or to none."""
+    return utc_instant(F.date_add(F.to_date("ts"), 1).cast("timestamp_ntz"))
+
+
 def _event_time_trades(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
-    """Trades with re-deliveries dropped and NaN prices left out, watermarked
-    on trade time with room for the latest arrivals."""
+    """Trades of open days, with re-deliveries dropped and NaN prices left out."""
     trades = read_landing(spark, landing, TRADES, files_per_batch)
-    return (trades.withColumn("_event", utc_instant("ts"))
-            .withWatermark("_event", LATENESS_ALLOWANCE)
+    return (trades.withColumn("_day_end", _day_end())
+            .withWatermark("_day_end", f"{LATENESS_DAYS} days")
             .dropDuplicatesWithinWatermark(["trade_id"])
             .filter(~F.isnan("price")))
 
 
+def read_late_trades(spark: SparkSession, table_path: str) -> DataFrame:
+    """The trades that came after their day was closed, with re-deliveries."""
+    if not table_exists(spark, f"{table_path}/late_trades"):
+        return spark.createDataFrame([], TRADES)
+    return spark.read.schema(TRADES).parquet(f"{table_path}/late_trades/*")
+
+
+def _rebuild_late_days(spark: SparkSession, landing: str, table: KeyedDeltaTable, checkpoint: str,
+                       files_per_batch: int, date: str, build) -> None:
+    """Keep trades of closed days in a table of their own, and rebuild those days with ``build``.
+
+    Files come in the same order as for the live rows, so a day counts as closed
+    here no later than there and no trade is missed.
+    """
+    rebuilt = KeyedDeltaTable(spark, f"{table.path}/rebuilt", table.keys, table.schema)
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        day = F.unix_date(F.to_date("ts"))
+        files = df.groupBy("_file").agg(F.max(day).alias("day")).orderBy(F.desc("day"), "_file").limit(2).collect()
+        before = None
+        if batch_id:
+            before = spark.read.schema("day int").parquet(f"{table.path}/newest_day/{batch_id - 1}").first()["day"]
+        newest = max((d for d in (before, *(f["day"] for f in files)) if d is not None), default=None)
+        spark.createDataFrame([(newest,)], "day int").coalesce(1).write.mode("overwrite").parquet(
+            f"{table.path}/newest_day/{batch_id}")
+        # A trade is late by the days in other files only, as its own file is read at once.
+        others = F.lit(before)
+        if len(files) > 1:
+            others = F.greatest(others, F.when(F.col("_file") == files[0]["_file"], files[1]["day"])
+                                .otherwise(files[0]["day"]))
+        late = df.filter(day <= others.cast("int") - LATENESS_DAYS).select(*TRADES.names)
+        if late.isEmpty():
+            return
+        late.write.mode("overwrite").parquet(f"{table.path}/late_trades/{batch_id}")
+        touched = late.select("symbol", F.to_date("ts").alias(date)).distinct()
+        first, last = touched.agg(F.min(date), F.max(date)).first()
+        landed = spark.read.schema(TRADES).parquet(landing).filter(
+            (F.col("ts") >= F.lit(first).cast("timestamp_ntz"))
+            & (F.col("ts") < F.date_add(F.lit(last), 1).cast("timestamp_ntz")))
+        days = landed.withColumn(date, F.to_date("ts")).join(touched, ["symbol", date], "left_semi")
+        rebuilt.write(build(days).select(*table.schema.names), batch_id)
+
+    trades = read_landing(spark, landing, TRADES, files_per_batch).withColumn("_file", F.col("_metadata.file_path"))
+    run_available(trades.writeStream.foreachBatch(once_per_batch(batch)), f"{checkpoint}/late_trades")
+
+
+class LiveTable(KeyedDeltaTable):
+    """Live rows, of which those of closed days are replaced by their rebuilt ones."""
+
+    def current(self) -> DataFrame:
+        if not table_exists(self.spark, f"{self.path}/rebuilt"):
+            return super().current()
+        rebuilt = KeyedDeltaTable(self.spark, f"{self.path}/rebuilt", self.keys, self.schema).current()
+        return super().current().join(rebuilt, self.keys, "left_anti").unionByName(rebuilt)
+
+
 def _replace_rows(table: KeyedDeltaTable, batch_id: int, updated: DataFrame) -> None:
     """Record the bars a batch changed; they replace those keys on read."""
     if not updated.isEmpty():
@@ -72,10 +139,10 @@ def stream_trade_daily_bars(spark: SparkSession, landing: str, table_path: str,
     """
     trades = _event_time_trades(spark, landing, files_per_batch)
     bars = (trades.withColumn("trade_date", F.to_date("ts"))
-            .groupBy("symbol", "trade_date", F.window("_event", "1 day"))
+            .groupBy("symbol", "trade_date", "_day_end")
             .agg(*tp.bar_aggregates()))
     keys = ["symbol", "trade_date"]
-    table = KeyedDeltaTable(spark, table_path, keys, BAR_SCHEMA)
+    table = LiveTable(spark, table_path, keys, BAR_SCHEMA)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         updated = df.select(*keys, "open", "high", "low", "close", "volume_base", "volume_quote",
@@ -85,6 +152,7 @@ def stream_trade_daily_bars(spark: SparkSession, landing: str, table_path: str,
         _replace_rows(table, batch_id, updated)
 
     run_available(bars.writeStream.outputMode("update").foreachBatch(once_per_batch(batch)), checkpoint)
+    _rebuild_late_days(spark, landing, table, checkpoint, files_per_batch, "trade_date", tp.daily_bars)
     return table
 
 
@@ -114,7 +182,7 @@ def stream_trade_day_to_date(spark: SparkSession, landing: str, table_path: str,
     notional = F.col("price") * F.col("qty")
     order = tp.trade_order_key()
     candles = (fanned.groupBy("symbol", "snapshot_date", "snapshot_hour",
-                              F.window("_event", "1 day"))
+                              "_day_end")
                .agg(F.min_by("price", order).alias("open"), F.max("price").alias("high"),
                     F.min("price").alias("low"), F.max_by("price", order).alias("close"),
                     F.sum("qty").alias("volume_base"), F.sum(notional).alias("volume_quote"),
@@ -122,7 +190,7 @@ def stream_trade_day_to_date(spark: SparkSession, landing: str, table_path: str,
                     F.sum(F.when(taker, F.col("qty")).otherwise(0.0)).alias("taker_buy_volume"),
                     F.sum(F.when(taker, notional).otherwise(0.0)).alias("taker_buy_quote")))
     keys = ["symbol", "snapshot_date", "snapshot_hour"]
-    table = KeyedDeltaTable(spark, table_path, keys, CANDLE_SCHEMA)
+    table = LiveTable(spark, table_path, keys, CANDLE_SCHEMA)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         fetched = (F.col("snapshot_date").cast("timestamp_ntz")
@@ -136,4 +204,6 @@ def stream_trade_day_to_date(spark: SparkSession, landing: str, table_path: str,
         _replace_rows(table, batch_id, updated)
 
     run_available(candles.writeStream.outputMode("update").foreachBatch(once_per_batch(batch)), checkpoint)
+    _rebuild_late_days(spark, landing, table, checkpoint, files_per_batch, "snapshot_date",
+                       lambda days: tp.day_to_date_candles(days, hours))
     return table
