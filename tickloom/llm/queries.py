@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm import (
-    exact_search, language, mixing, near_duplicates, neighbours, packing, sharding, token_files,
-    toxicity,
+    alignment, exact_search, language, mixing, near_duplicates, near_vectors, neighbours, packing,
+    ranked_search, sharding, token_files, toxicity,
 )
 from tickloom.llm.tokens import tokenizer_path
 from tickloom.session import fresh_dir
@@ -90,3 +90,19 @@ def language_mixing_rates(spark: SparkSession, root: str) -> DataFrame:
     model = mixing.train(docs, domain="lang")
     described = mixing.describe(docs, model).select("doc_id", "tokens", "posterior")
     return mixing.fit_rates(described, model, mixing.flattened_weights)
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.95 or more, directly or over others."""
+    return near_vectors.near_vectors(_embeddings(spark, root), min_cosine=0.95)
+
+
+def documents_for_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best by its words."""
+    return ranked_search.rank_documents(read(spark, root, "documents"), read(spark, root, "benchmark"), k=10)
+
+
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How two tokenizers' tokens match in every document."""
+    return alignment.align_tokenizers(read(spark, root, "documents"), tokenizer_path("byte_bpe_50k.json"),
+                                      tokenizer_path("piece_bpe_32k.model"))

@@ -77,6 +77,29 @@ def utf8_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES
         first = end
 
 
+def word_blocks(texts: pa.Array, is_word: np.ndarray, block_bytes: int = BLOCK_BYTES
+                ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield (first row, bytes, row offsets) for blocks that never cut a word.
+
+    A text longer than a block comes in several, so memory doesn't grow with it;
+    the caller adds up what it finds per row.
+    """
+    for first, _, data, offsets in utf8_blocks(texts, block_bytes):
+        if len(data) <= block_bytes:
+            yield first, data, offsets
+            continue
+        start = 0
+        while start < len(data):
+            size = block_bytes
+            borders = np.flatnonzero(~is_word[data[start:start + size]])
+            while not len(borders) and start + size < len(data):
+                size *= 2
+                borders = np.flatnonzero(~is_word[data[start:start + size]])
+            stop = len(data) if start + size >= len(data) else start + int(borders[-1]) + 1
+            yield first, data[start:stop], np.array([0, stop - start])
+            start = stop
+
+
 def _powers(size: int, base: int) -> np.ndarray:
     """base**0 .. base**(size-1) modulo 2**64, kept for the next block."""
     known = _POWERS.get(base)
