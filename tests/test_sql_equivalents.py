@@ -6,8 +6,8 @@ import pytest
 
 from compare import diff, duck
 from tickloom.plans import (
-    analysis, analysis_sql, history, history_sql, ingest, ingest_sql, jobs, quality_jobs,
-    quality_sql, sql_equivalents as S, trades, trades_sql,
+    analysis, analysis_sql, history, history_sql, ingest, ingest_sql, jobs, market, market_sql,
+    quality_jobs, quality_sql, sql_equivalents as S, trades, trades_sql,
 )
 
 PAIRS = {
@@ -58,6 +58,10 @@ PAIRS = {
                                      analysis_sql.FORECAST_ACCURACY_BY_HORIZON_SQL),
     "forecast_lookback_sweep": (analysis.forecast_lookback_sweep,
                                 analysis_sql.FORECAST_LOOKBACK_SWEEP_SQL),
+    "market_index_forecast": (market.market_index_forecast, market_sql.MARKET_INDEX_FORECAST_SQL),
+    "snapshot_windows": (market.snapshot_windows, market_sql.SNAPSHOT_WINDOWS_SQL),
+    "price_of_record": (market.price_of_record, market_sql.PRICE_OF_RECORD_SQL),
+    "sentiment_lead_lag": (market.sentiment_lead_lag, market_sql.SENTIMENT_LEAD_LAG_SQL),
     "load_daily_prices": (ingest.load_daily_prices, ingest_sql.LOAD_DAILY_PRICES_SQL),
     "backfill_daily_prices": (ingest.backfill_daily_prices, ingest_sql.BACKFILL_DAILY_PRICES_SQL),
     "daily_prices_as_of": (ingest.daily_prices_as_of, ingest_sql.DAILY_PRICES_AS_OF_SQL),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tickloom.plans import (
-    analysis, classifier, history, ingest, jobs, quality_jobs, trades, walk_forward,
+    analysis, classifier, history, ingest, jobs, market, quality_jobs, schedule, trades, walk_forward,
 )
 
 JOBS = {
@@ -60,6 +60,12 @@ JOBS = {
     "forecast_history": history.forecast_history,
     "daily_history_as_of": history.daily_history_as_of,
     "daily_history_replay": history.daily_history_replay,
+    "market_index_forecast": market.market_index_forecast,
+    "snapshot_windows": market.snapshot_windows,
+    "price_of_record": market.price_of_record,
+    "sentiment_lead_lag": market.sentiment_lead_lag,
+    "return_spread_by_range": market.return_spread_by_range,
+    "scheduled_runs": schedule.scheduled_runs,
     "direction_classifier": classifier.direction_classifier,
     "classifier_accuracy": classifier.classifier_accuracy,
     "walk_forward_forecast": walk_forward.walk_forward_forecast,

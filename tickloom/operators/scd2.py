@@ -54,7 +54,7 @@ def scd2_apply(history: DataFrame, current: DataFrame, keys, updated_col: str,
     # Several open versions of one key: keep the newest open, close the others
     # where the next one starts.  The window's key partitioning is reused by
     # the join below.
-    w = Window.partitionBy(*keys).orderBy("scd_updated_at", "valid_from", "scd_id")
+    w = Window.partitionBy(*keys).orderBy("valid_from", "scd_id")
     ranked = open_all.withColumn("_next_from", F.lead("valid_from").over(w))
     closed = closed.unionByName(
         ranked.filter(F.col("_next_from").isNotNull())

@@ -42,7 +42,9 @@ def eligible_days(fact: DataFrame, keys=("symbol",)) -> DataFrame:
                          & F.col("day_return_pct").isNotNull())
     # Hash by symbol once: that partitioning also serves the per-day dedupe and
     # the per-symbol windows after it, so the series is shuffled only once.
-    return greatest_per_key(usable.repartition(*keys), [*keys, "trade_date"], DAILY_FACT_ORDER)
+    # A single series (no keys) has one row per day and needs no hashing.
+    by_series = usable.repartition(*keys) if keys else usable
+    return greatest_per_key(by_series, [*keys, "trade_date"], DAILY_FACT_ORDER)
 
 
 def with_trailing_mean(eligible: DataFrame, lookback: int = LOOKBACK,

@@ -19,7 +19,7 @@ _TS_TEXT = ("rtrim(rtrim(strftime({c}, '%Y-%m-%d %H:%M:%S.%f'), '0'), '.')")
 
 DAILY_FACT_HISTORY_SQL = "WITH " + _DAILY_FACT_CTES.strip() + "," + _FACT_BY_KEY_CTE + f""",
 ranked AS (SELECT *, LEAD(valid_from) OVER (PARTITION BY symbol, trade_date
-                                            ORDER BY scd_updated_at, valid_from, scd_id) AS nf
+                                            ORDER BY valid_from, scd_id) AS nf
            FROM daily_history WHERE valid_to IS NULL),
 o AS (SELECT * EXCLUDE (nf) FROM ranked WHERE nf IS NULL),
 c AS (SELECT {_FACT} FROM fact_by_key),

@@ -18,12 +18,16 @@ from tickloom.operators.dedupe import distinct_ids, greatest_per_key
 from tickloom.operators.upsert import upsert
 from tickloom.plans.jobs import NIGHTLY_AS_OF
 from tickloom.sources import payloads as p
-from tickloom.sources.tables import current_table, publish, published_path, read_table, table_exists
+from tickloom.sources.tables import (
+    current_table, publish, published_path, read_published, read_table, read_table_or_empty, table_exists,
+)
 from tickloom.session import fresh_dir
 
 DAILY_KEY = ["symbol", "trade_date"]
 DAILY_VALUES = ["open", "high", "low", "close", "volume", "fetched_at"]
 SENTIMENT_VALUES = ["fng_value", "fng_label", "fetched_at"]
+# When a landed record came, by source.
+ARRIVAL = {"bar_downloads": "fetched_at", "fng_responses": "fetched_at", "kline_polls": "landed_at"}
 # Date range of the sample backfill: the half-open interval [start, end).
 BACKFILL_RANGE = ("2025-01-08", "2025-01-15")
 # Moment at which the sample point-in-time reconstruction reads the log.
@@ -68,6 +72,20 @@ def merge_daily(target: DataFrame, downloads: DataFrame, as_of,
                   {"inserted_at": as_of_literal(as_of)})
 
 
+def landed(spark: SparkSession, root: str, name: str, arrived: tuple | None) -> DataFrame:
+    """Landed records, or only those that arrived after the first and by the second of two times.
+
+    The first time may be None: everything up to the second.
+    """
+    rows = read_table(spark, root, name)
+    if arrived is None:
+        return rows
+    after, until = arrived
+    arrival = F.col(ARRIVAL[name])
+    rows = rows.filter(arrival <= to_ntz(until))
+    return rows if after is None else rows.filter(arrival > to_ntz(after))
+
+
 def fail_on_rejects(rejects: DataFrame) -> None:
     """Strict loads: fail the job, on the executors, if any record is rejected."""
     message = F.concat(F.lit("rejected landed record "), F.col("source"), F.lit(" "),
@@ -79,21 +97,24 @@ def _quarantine(spark: SparkSession, rejects: DataFrame, name: str, strict: bool
                 location: str | None) -> None:
     if strict:
         fail_on_rejects(rejects)
+    earlier = read_published(spark, location, name)
+    if earlier is not None:
+        rejects = rejects.unionByName(earlier.join(rejects.select("record_id"), "record_id", "left_anti"))
     publish(rejects, spark, name, location)
 
 
 def _load_daily(spark: SparkSession, root: str, as_of, date_range=None,
-                strict: bool = False, location: str | None = None) -> DataFrame:
-    downloads = read_table(spark, root, "bar_downloads")
+                strict: bool = False, location: str | None = None, arrived: tuple | None = None) -> DataFrame:
+    downloads = landed(spark, root, "bar_downloads", arrived)
     target = current_table(spark, root, "daily_prices", location)
     _quarantine(spark, bar_rejects(downloads), "bar_downloads_quarantine", strict, location)
     return publish(merge_daily(target, downloads, as_of, date_range), spark, "daily_prices", location)
 
 
-def load_daily_prices(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF,
-                      strict: bool = False, location: str | None = None) -> DataFrame:
+def load_daily_prices(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF, strict: bool = False,
+                      location: str | None = None, arrived: tuple | None = None) -> DataFrame:
     """Merge the winning valid downloads into the daily price table and publish it."""
-    return _load_daily(spark, root, as_of, strict=strict, location=location)
+    return _load_daily(spark, root, as_of, strict=strict, location=location, arrived=arrived)
 
 
 def backfill_daily_prices(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF,
@@ -182,10 +203,10 @@ def fallback_audit(responses: DataFrame) -> DataFrame:
         fallback.alias("is_fallback"), off.cast("int").alias("days_off"))
 
 
-def load_fear_greed(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF,
-                    strict: bool = False, location: str | None = None) -> DataFrame:
+def load_fear_greed(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF, strict: bool = False,
+                    location: str | None = None, arrived: tuple | None = None) -> DataFrame:
     """Decode sentiment responses, upsert the chosen readings and publish the table."""
-    responses = read_table(spark, root, "fng_responses")
+    responses = landed(spark, root, "fng_responses", arrived)
     target = current_table(spark, root, "fear_greed", location)
     _quarantine(spark, sentiment_rejects(responses), "fng_responses_quarantine", strict, location)
     publish(fallback_audit(responses), spark, "fng_fallback_log", location)
@@ -221,21 +242,24 @@ def new_polls_only(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame
     return rows.join(existing, ["poll_id", "snapshot_date"], "left_anti")
 
 
-def load_market_snapshots(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF,
-                          strict: bool = False, location: str | None = None) -> DataFrame:
-    """Append decoded polls to the snapshot table (partitioned by day).
+def load_market_snapshots(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF, strict: bool = False,
+                          location: str | None = None, arrived: tuple | None = None) -> DataFrame:
+    """Append decoded polls to the snapshot table (partitioned by day) and return all loaded so far.
 
-    Polls already in the table are skipped, so rerunning a load appends
-    nothing twice."""
-    polls = read_table(spark, root, "kline_polls")
+    The first load at a location takes over the snapshots that exist under
+    ``root``; they have no poll id.  Polls already in the table are skipped, so
+    rerunning a load appends nothing twice."""
+    polls = landed(spark, root, "kline_polls", arrived)
     _quarantine(spark, poll_rejects(polls), "kline_polls_quarantine", strict, location)
     path = published_path(location or fresh_dir(spark, "snapshot-loads"), "market_snapshots")
     rows = new_polls_only(spark, decode_snapshots(polls, as_of_literal(as_of)), path)
+    if location and not table_exists(spark, f"{path}/_SUCCESS"):
+        rows = rows.unionByName(read_table_or_empty(spark, root, "market_snapshots"), allowMissingColumns=True)
     # Append mode creates the table on first use.  The rebalance lets adaptive
     # execution write about one file per day without funnelling a large day
     # into a single task.
     rows.hint("rebalance", "snapshot_date").write.mode("append").partitionBy("snapshot_date").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(*p.SNAPSHOT_ROW)
+    return spark.read.schema(rows.schema).parquet(path).filter("poll_id is not null").select(*p.SNAPSHOT_ROW)
 
 
 def payload_rejects(spark: SparkSession, root: str) -> DataFrame:
