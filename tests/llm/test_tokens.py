@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickloom.llm import packing, sharding, token_files
-from tickloom.llm.tokens import tokenizer_path
+from tickloom.llm.tokens import TextEncoder, tokenizer_path
 from tickloom.session import fresh_dir
 
 
-def plain_ids(name, texts, end_id):
+def plain_ids(name, texts, end_id, special_as_text=False):
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = special_as_text
     return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id] for text in texts]
 
 
@@ -41,6 +41,24 @@ def test_token_files_give_back_all_ids_in_document_order(spark, data_dir):
     assert [r["start"] for r in stored] == np.cumsum([0, *(r["n_tokens"] for r in stored[:-1])]).tolist()
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("special_as_text", [False, True])
+def test_strings_of_special_tokens(name, special_as_text):
+    texts = ["a<|endoftext|>b, c", "<|endoftext|>", "end. <|endoftext|>\n\n<|endoftext|> Next", "<|endof text|>"]
+    found = TextEncoder(tokenizer_path(name), special_as_text).encode(texts)
+    assert [[*np.frombuffer(ids, "<u4"), 0] for ids in found] == plain_ids(name, texts, 0, special_as_text)
+
+
+def test_stored_ids_are_indexed_by_document(spark):
+    docs = spark.createDataFrame([(2 * i, f"text {i}") for i in range(20_000)], "doc_id long, text string").coalesce(1)
+    path = fresh_dir(spark, "tokens")
+    token_files.write_token_files(docs, path, tokenizer_path("byte_bpe_50k.json"), end_id=2)
+    stored = token_files.read_token_files(spark, path)
+    assert stored.filter("doc_id = 30000").count() == 1 and stored.filter("doc_id = 30001").count() == 0
+    plan = stored.filter("doc_id = 30001")._jdf.queryExecution().toString()
+    assert "PushedFilters: [IsNotNull(doc_id), EqualTo(doc_id,30001)" in plan
+
+
 def test_token_files_of_an_empty_table(spark):
     path = fresh_dir(spark, "tokens")
     token_files.write_token_files(documents(spark, []), path, tokenizer_path("byte_bpe_50k.json"), end_id=2)

@@ -94,7 +94,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     one, other = (sets.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"),
                               F.col("shingles").alias(f"set_{x}")) for x in "ab")
     both = F.size(F.array_intersect("set_a", "set_b"))
-    return (pairs.join(one, "a").join(other, "b")
+    # Sets are large in memory whatever their files take, so they are never broadcast.
+    return (pairs.join(one.hint("merge"), "a").join(other.hint("merge"), "b")
             .filter(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b"))
 
 

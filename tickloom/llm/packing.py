@@ -75,13 +75,15 @@ def pack_lengths(lengths: np.ndarray, capacity: int, quadratic: float
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048,
-                   hidden_size: int = 1024, block_tokens: int = 2_000_000) -> DataFrame:
+                   hidden_size: int = 1024, block_tokens: int = 2_000_000,
+                   special_as_text: bool = False) -> DataFrame:
     """Pack ``docs`` (doc_id, text) into sequences of at most ``capacity`` tokens, a power of two.
 
     Returns one row per piece with its ids as little-endian 32-bit words.  In a
     transformer layer of width h, a token costs as much as 6 h steps of
     attention; ``hidden_size`` sets that ratio.  ``block_tokens`` bounds what a
-    task holds at once.
+    task holds at once.  With ``special_as_text``, a special token's string inside
+    a text is ordinary text.
     """
     if capacity & (capacity - 1):
         raise ValueError("capacity must be a power of two")
@@ -104,7 +106,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
         doc_ids, ids, held = [], [], 0
         for batch in batches:
             batch_ids = batch.column(0).to_pylist()
-            for first, stop, texts in encoded_blocks(column(batch, "text"), tokenizer):
+            for first, stop, texts in encoded_blocks(column(batch, "text"), tokenizer, special_as_text):
                 doc_ids += batch_ids[first:stop]
                 ids += [text + end for text in texts]
                 held += sum(map(len, ids[len(ids) - len(texts):])) // 4

@@ -25,7 +25,7 @@ from tickloom.llm.tokens import encoded_blocks
 SCHEMA = "doc_id long, n_tokens long, part int, start_in_part long, token_ids array<int>"
 
 
-def encode_in_order(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+def encode_in_order(docs: DataFrame, tokenizer: str, end_id: int, special_as_text: bool = False) -> DataFrame:
     """One row per document with its ids and its place within the task's range of ids.
 
     The texts are shuffled, not the ids: they take less room, and a lost task
@@ -36,7 +36,7 @@ def encode_in_order(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         part, place = TaskContext.get().partitionId(), 0
         for batch in batches:
             doc_ids = batch.column(0)
-            for first, end, texts in encoded_blocks(column(batch, "text"), tokenizer):
+            for first, end, texts in encoded_blocks(column(batch, "text"), tokenizer, special_as_text):
                 counts = np.array([len(ids) // 4 + 1 for ids in texts], dtype=np.int64)
                 stops = np.cumsum(counts)
                 values = np.frombuffer(np.uint32(end_id).tobytes().join([*texts, b""]), dtype=np.int32)
@@ -54,9 +54,13 @@ def encode_in_order(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
-                      stripe_bytes: int = 64 << 20, rows_per_index: int = 1000) -> None:
-    """Encode ``docs`` (doc_id, text) and write the ids to new ORC files under ``path``."""
-    (encode_in_order(docs, tokenizer, end_id).write.mode("errorifexists")
+                      stripe_bytes: int = 64 << 20, rows_per_index: int = 1000,
+                      special_as_text: bool = False) -> None:
+    """Encode ``docs`` (doc_id, text) and write the ids to new ORC files under ``path``.
+
+    With ``special_as_text``, a special token's string inside a text is ordinary text.
+    """
+    (encode_in_order(docs, tokenizer, end_id, special_as_text).write.mode("errorifexists")
      .option("compression", "zstd")
      .option("orc.stripe.size", stripe_bytes)
      .option("orc.row.index.stride", rows_per_index)

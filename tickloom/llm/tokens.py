@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
@@ -33,13 +33,14 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
-    Special-token strings inside a text are ordinary text.  ``keep_pieces``
-    bounds the memory of pieces (about 200 bytes each); when full, it starts anew.
+    The string of a special token inside a text becomes that token, or ordinary
+    text with ``special_as_text``.  ``keep_pieces`` bounds the memory of pieces
+    (about 200 bytes each); when full, it starts anew.
     """
 
-    def __init__(self, path: str, keep_pieces: int = 900_000):
+    def __init__(self, path: str, special_as_text: bool = False, keep_pieces: int = 900_000):
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = special_as_text
         self._keep_pieces = keep_pieces
         self._known: dict[str, bytes] = {}
 
@@ -51,22 +52,24 @@ class TextEncoder:
         split = [_PIECES.findall(text) if text else [] for text in texts]
         new = list(set().union(*split).difference(known))
         for piece, encoded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[piece] = np.array(encoded.ids, dtype="<u4").tobytes()
+            known[piece] = array("I", encoded.ids).tobytes()
         return [b"".join(map(known.__getitem__, pieces)) for pieces in split]
 
 
-_ENCODERS: dict[str, TextEncoder] = {}
+_ENCODERS: dict[tuple[str, bool], TextEncoder] = {}
 
 
-def encoder(path: str) -> TextEncoder:
+def encoder(path: str, special_as_text: bool = False) -> TextEncoder:
     """The worker process's encoder for a tokenizer file, loaded once."""
-    if path not in _ENCODERS:
+    key = path, special_as_text
+    if key not in _ENCODERS:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        _ENCODERS[path] = TextEncoder(path)
-    return _ENCODERS[path]
+        _ENCODERS[key] = TextEncoder(*key)
+    return _ENCODERS[key]
 
 
-def encoded_blocks(texts: pa.Array, path: str) -> Iterator[tuple[int, int, list[bytes]]]:
-    """Yield (first row, end row, ids of each text) over runs of about a million bytes."""
+def encoded_blocks(texts: pa.Array, path: str, special_as_text: bool = False
+                   ) -> Iterator[tuple[int, int, list[bytes]]]:
+    """Yield (first row, end row, ids of each text) over blocks of texts."""
     for first, end, _, _ in utf8_blocks(texts):
-        yield first, end, encoder(path).encode(texts[first:end].to_pylist())
+        yield first, end, encoder(path, special_as_text).encode(texts[first:end].to_pylist())
