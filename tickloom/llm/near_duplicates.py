@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.components import connected_components
@@ -39,8 +39,6 @@ VALUE_BITS = 16
 CHUNK = 5
 CHUNKS = 8
 CHUNK_ERRORS = 1
-#: Shingles in at most so many of the compared sets are looked up; the number only sets the cost.
-RARE_SETS = 16
 
 
 def _lists(values: np.ndarray, stops: np.ndarray) -> pa.ListArray:
@@ -99,31 +97,31 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .filter(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b"))
 
 
-def _still_possible(open_keys: DataFrame, sets: DataFrame, ratio: float) -> DataFrame:
-    """Pairs (a, b) of different groups that share a key of ``open_keys`` and may be similar.
+def _still_possible(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different ``groups`` (set_id, group) whose sets may be similar.
 
-    Shingles that few sets hold split the pairs in two kinds: those that share
-    one, found through it, and those that share none.  Of the latter, a set can
-    only share its other shingles, and seldom has enough of them.
+    All shingles are put in one order, those held by a single group first and then
+    from rare to common.  A similar partner shares at least ``percent`` % of a set's
+    shingles, so the first shared one stands among the set's first 100 - ``percent``
+    %.  Only these are compared, and of a set with that many shingles of its own
+    group, none.
     """
-    groups = open_keys.select("set_id", "group").distinct()
-    held = sets.join(groups, "set_id").select("set_id", "group", F.explode("shingles").alias("shingle"))
-    few = (held.groupBy("shingle").agg(F.count("*").alias("sets"), (F.min("group") != F.max("group")).alias("across"))
-           .filter(F.col("sets") <= RARE_SETS).drop("sets"))
-    rare = store(held.join(few, "shingle"), "near-duplicates")
-    across = rare.filter("across").select("shingle", F.col("set_id").alias("a"), "group")
-    sharing = (across.join(across.select("shingle", F.col("a").alias("b"), F.col("group").alias("group_b")), "shingle")
-               .filter("a < b and group != group_b").select("a", "b"))
-
-    most = ((F.col("n") - F.coalesce("rare", F.lit(0))) / ratio - F.col("n") + 1e-6).alias("most")
-    common = (open_keys.join(rare.groupBy("set_id").agg(F.count("*").alias("rare")), "set_id", "left")
-              .select("key", "set_id", "n", "group", "main", "least", most).filter("most >= least"))
-    other = common.select("key", F.col("set_id").alias("b"), F.col("n").alias("n_b"),
-                          F.col("most").alias("most_b"), F.col("group").alias("group_b"))
-    fitting = (common.filter("group != main").join(other, "key")
-               .filter("group != group_b and n <= most_b and n_b <= most")
-               .select(F.least("set_id", "b").alias("a"), F.greatest("set_id", "b").alias("b")))
-    return sharing.unionByName(fitting).distinct()
+    held = sets.hint("merge").join(groups, "set_id").select("set_id", "n", "group", F.explode("shingles").alias("shingle"))
+    across = (held.groupBy("shingle").agg(F.count("*").alias("sets"), (F.min("group") != F.max("group")).alias("across"))
+              .filter("across").select("shingle", "sets"))
+    by_set = Window.partitionBy("set_id")
+    place = (F.col("n") - F.count("*").over(by_set)
+             + F.row_number().over(by_set.orderBy("sets", "shingle"))).alias("place")
+    needed = F.ceil(F.col("n") * percent / 100)
+    first = store(held.join(across, "shingle").select("shingle", "set_id", "n", "group", place)
+                  .filter(F.col("place") <= F.col("n") - needed + 1), "near-duplicates")
+    one, other = (first.select("shingle", *(F.col(name).alias(f"{name}_{x}") for name in ("set_id", "n", "group", "place")))
+                  for x in "ab")
+    # If this is the first shingle they share, they share no more than what follows it in both.
+    most = 1 + F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+    return (one.join(other, "shingle").filter("set_id_a < set_id_b and group_a != group_b")
+            .filter(most * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b")))
+            .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct())
 
 
 def links(docs: DataFrame, signed: DataFrame, percent: int, words_each: int) -> DataFrame:
@@ -152,16 +150,14 @@ def links(docs: DataFrame, signed: DataFrame, percent: int, words_each: int) ->
              .select(F.col("set_id").alias("a"), F.col("hub.set_id").alias("b")).distinct())
     found = store(_confirmed(stars, sets, percent), "near-duplicates")
 
-    # Documents of a key outside its commonest component may still be linked to any other there.
+    # Documents that share a key but no component may still be linked.
     group = F.coalesce("component", "set_id").alias("group")
     placed = members.join(connected_components(found).withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "key", "set_id", "n", "most", group)
-    main = (placed.groupBy("key", "group").agg(F.count("*").alias("size"), F.min("n").alias("least"))
-            .groupBy("key").agg(F.max(F.struct("size", "group")).getField("group").alias("main"),
-                                F.min("least").alias("least"), F.count("*").alias("groups"))
-            .filter("groups > 1").drop("groups"))
-    open_keys = store(placed.join(main, "key").filter("most >= least"), "near-duplicates")
-    rest = _still_possible(open_keys, sets, ratio)
+    open_keys = (placed.groupBy("key").agg(F.min("n").alias("least"), (F.min("group") != F.max("group")).alias("several"))
+            .filter("several").drop("several"))
+    still_open = placed.join(open_keys, "key").filter("most >= least").select("set_id", "group").distinct()
+    rest = _still_possible(store(still_open, "near-duplicates"), sets, percent)
     return found.unionByName(_confirmed(rest, sets, percent))
 
 
