@@ -8,13 +8,14 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall-clock time, adaptive execution
 # (runtime coalescing of small shuffles, skew-join splitting) and a planner
-# size limit under which a join side is broadcast instead of shuffled.
+# size limit under which a join side is broadcast instead of shuffled.  The limit
+# goes by compressed size; in memory a table takes many times as much.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
+    "spark.sql.autoBroadcastJoinThreshold": str(8 * 1024 * 1024),
 }
 
 
