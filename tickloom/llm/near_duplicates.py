@@ -139,11 +139,12 @@ def links(docs: DataFrame, signed: DataFrame, percent: int, words_each: int) ->
     own = (sets.select("set_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
            .agg(F.count("*").alias("sets"), F.min("set_id").alias("set_id")).filter("sets = 1")
            .groupBy("set_id").agg(F.count("*").alias("own")))
-    nodes = sets.select("set_id", "n").join(own, "set_id", "left").select(
-        "set_id", "n", (F.coalesce("own", F.lit(0)) / F.col("n")).alias("edited"),
-        ((F.col("n") - F.coalesce("own", F.lit(0))) / ratio - F.col("n") + 1e-6).alias("most"))
-    members = store(meeting.select("key", "set_id").join(nodes, "set_id")
-                    .filter(F.col("most") >= F.col("n") * percent / 100), "near-duplicates")
+    keys = meeting.groupBy("set_id").agg(F.collect_list("key").alias("keys"))
+    nodes = store(sets.select("set_id", "n").join(own, "set_id", "left").join(keys, "set_id").select(
+        "set_id", "n", "keys", (F.coalesce("own", F.lit(0)) / F.col("n")).alias("edited"),
+        ((F.col("n") - F.coalesce("own", F.lit(0))) / ratio - F.col("n") + 1e-6).alias("most")), "near-duplicates")
+    can_match = F.col("most") >= F.col("n") * percent / 100
+    members = nodes.filter(can_match).select(F.explode("keys").alias("key"), "set_id", "n", "edited", "most")
     hubs = members.groupBy("key").agg(F.min(F.struct("edited", "set_id", "n", "most")).alias("hub"),
                                       F.min("n").alias("least"))
     stars = (members.join(hubs, "key").filter("set_id != hub.set_id and n <= hub.most and hub.n <= most")
@@ -152,10 +153,11 @@ def links(docs: DataFrame, signed: DataFrame, percent: int, words_each: int) ->
 
     # Documents that share a key but no component may still be linked.
     group = F.coalesce("component", "set_id").alias("group")
-    placed = members.join(connected_components(found).withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "key", "set_id", "n", "most", group)
+    components = connected_components(found).withColumnRenamed("node", "set_id")
+    placed = store(nodes.join(components, "set_id", "left").select("set_id", "n", "keys", "most", group),
+                   "near-duplicates").filter(can_match).withColumn("key", F.explode("keys")).drop("keys")
     open_keys = (placed.groupBy("key").agg(F.min("n").alias("least"), (F.min("group") != F.max("group")).alias("several"))
-            .filter("several").drop("several"))
+                 .filter("several").drop("several"))
     still_open = placed.join(open_keys, "key").filter("most >= least").select("set_id", "group").distinct()
     rest = _still_possible(store(still_open, "near-duplicates"), sets, percent)
     return found.unionByName(_confirmed(rest, sets, percent))
