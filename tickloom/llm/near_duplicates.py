@@ -126,12 +126,14 @@ def _still_possible(groups: DataFrame, sets: DataFrame, percent: int) -> DataFra
 
 def links(docs: DataFrame, signed: DataFrame, percent: int, words_each: int) -> DataFrame:
     """Links (a, b) between different sets that connect all documents that similar links connect."""
-    distinct = signed.filter("set_id is not null").groupBy("set_id").agg(
-        F.min("row_key").alias("row_key"), F.first("keys").alias("keys"))
-    keyed = distinct.select("set_id", "row_key", F.explode("keys").alias("key"))
+    by_set = signed.filter("set_id is not null").groupBy("set_id")
+    keyed = by_set.agg(F.first("keys").alias("keys")).select("set_id", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1").select("key")
     meeting = store(keyed.join(shared, "key"), "near-duplicates")
-    sets = store(_full_sets(docs, meeting.select("set_id", "row_key").distinct(), words_each), "near-duplicates")
+    # Stored first, so that its size is known: where it is small, the texts needn't be shuffled.
+    wanted = store(by_set.agg(F.min("row_key").alias("row_key")).join(
+        meeting.select("set_id").distinct(), "set_id"), "near-duplicates")
+    sets = store(_full_sets(docs, wanted, words_each), "near-duplicates")
 
     # A set of n shingles, u of them its own, shares n - u at most.  With a ratio r = i / (n + m)
     # of what is shared to both sizes, a partner has at most (n - u) / r - n shingles.
