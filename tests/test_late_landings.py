@@ -1,6 +1,8 @@
 """Streams keep records whose own time stamps run backwards.  All records are made up for the test."""
 
 import datetime as dt
+import os
+import time
 
 from tickloom.plans import trades as tp
 from tickloom.sources.schemas import KLINE_POLLS, MARKET_SNAPSHOTS, TRADES
@@ -20,6 +22,27 @@ def test_a_file_stamped_hours_earlier_keeps_its_trades(spark, tmp_path):
     assert sorted(r["trade_id"] for r in spark.read.parquet(str(tmp_path / "sink")).collect()) == [1, 2, 3, 4]
 
 
+def test_a_file_written_hours_ago_and_moved_in_later_keeps_its_trades(spark, tmp_path):
+    landing, paths = tmp_path / "landing", [str(tmp_path / name) for name in ("landing", "sink", "state")]
+
+    def land(trade_id, hours_old):
+        before = set(landing.glob("*.parquet"))
+        spark.createDataFrame([(trade_id, "ABCD-USD", NOON, 1.0, 1.0, True, NOON)], TRADES) \
+            .coalesce(1).write.mode("append").parquet(paths[0])
+        for path in set(landing.glob("*.parquet")) - before:
+            os.utime(path, (time.time() - 3600 * hours_old,) * 2)
+
+    land(1, 0)
+    land(2, 0)
+    trades.stream_trades_dedup(spark, *paths)
+    land(3, 300)
+    land(1, 2)
+    trades.stream_trades_dedup(spark, *paths)
+    assert sorted(r["trade_id"] for r in spark.read.parquet(paths[1]).collect()) == [1, 2, 3]
+    state = list((tmp_path / "state" / "state").rglob("*.zip"))
+    assert state, "the state isn't kept by RocksDB"
+
+
 def test_live_rows_count_a_trade_that_comes_ten_days_late(spark, tmp_path):
     landing = str(tmp_path / "landing")
 

@@ -9,6 +9,9 @@ from pyspark.sql import types as T
 from tickloom.sources.tables import table_exists
 
 VERSION_PREFIX = "v="
+# Files written longer than this before the newest one are ignored; the stream
+# remembers every younger file.
+MAX_FILE_AGE = "90d"
 
 
 def read_landing(spark: SparkSession, path: str, schema: T.StructType,
@@ -16,12 +19,16 @@ def read_landing(spark: SparkSession, path: str, schema: T.StructType,
     """Stream the files landing in ``path`` (oldest first), a few per batch."""
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxFileAge", MAX_FILE_AGE)
             .parquet(path))
 
 
-def landing_time() -> Column:
-    """When a row's file landed.  Files are read in this order, whatever times their records carry."""
-    return F.col("_metadata.file_modification_time")
+def arrival_time() -> Column:
+    """When the batch that reads a row was planned, whatever times its file and its records carry.
+
+    A replayed batch keeps its time, and no row is ever older than the watermark.
+    """
+    return F.current_timestamp()
 
 
 def once_per_batch(handler):

@@ -15,11 +15,12 @@ from tickloom.sources.schemas import (
     BAR_DOWNLOADS, DAILY_PRICES, FEAR_GREED, FNG_RESPONSES, KLINE_POLLS, MARKET_SNAPSHOTS,
 )
 from tickloom.streaming.common import (
-    VersionedTable, landing_time, once_per_batch, read_landing, run_available,
+    VersionedTable, arrival_time, once_per_batch, read_landing, run_available,
 )
 
-# Re-delivered landings land within this much time of the first copy.
-REDELIVERY_WINDOW = "3 days"
+# Re-delivered landings are read within this much time of the first copy, which
+# must cover any stop of the stream.
+REDELIVERY_WINDOW = "14 days"
 APPLIED_AT, APPLIED_ID = "_applied_at", "_applied_id"
 
 
@@ -31,7 +32,7 @@ def _processing_time() -> Column:
 def _unique_arrivals(stream: DataFrame, id_col: str) -> DataFrame:
     """Drop re-delivered copies of an id, across batches and restarts; the
     dedupe state of an id is released once arrivals move past the window."""
-    return (stream.withColumn("_arrival", landing_time())
+    return (stream.withColumn("_arrival", arrival_time())
             .withWatermark("_arrival", REDELIVERY_WINDOW)
             .dropDuplicatesWithinWatermark([id_col])
             .drop("_arrival"))
@@ -55,7 +56,7 @@ def stream_snapshots(spark: SparkSession, landing: str, sink: str, quarantine: s
     Each batch writes under its own batch id, so a batch replayed after a
     failure overwrites its own output; re-delivered polls are dropped by the
     checkpointed dedupe state.  Nothing is dropped for an old stamp: the
-    watermark is on the time a file landed.
+    watermark is on the time a record was read.
     """
     polls = _unique_arrivals(read_landing(spark, landing, KLINE_POLLS, files_per_batch), "poll_id")
 

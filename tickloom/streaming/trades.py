@@ -17,11 +17,12 @@ from tickloom.plans import trades as tp
 from tickloom.sources.schemas import TRADES
 from tickloom.sources.tables import table_exists
 from tickloom.streaming.common import (
-    KeyedDeltaTable, landing_time, once_per_batch, read_landing, run_available,
+    KeyedDeltaTable, arrival_time, once_per_batch, read_landing, run_available,
 )
 
-# Re-delivered trades land within this much time of the first copy.
-REDELIVERY_WINDOW = "1 hour"
+# Re-delivered trades are read within this much time of the first copy, which must
+# cover any stop of the stream.
+REDELIVERY_WINDOW = "7 days"
 # A day's state is kept until a trade this many days younger than the day's end has come.
 LATENESS_DAYS = 4
 
@@ -30,12 +31,12 @@ def stream_trades_dedup(spark: SparkSession, landing: str, sink: str, checkpoint
                         files_per_batch: int = 1):
     """One row per trade_id, through the exactly-once file sink.
 
-    The dedupe watermark is on the time a file landed, not on a time stamped in
-    its records, so a trade is never dropped for carrying an old stamp; the
-    state of an id is released once landings are a window past its first copy.
+    The dedupe watermark is on the time a trade was read, not on a time stamped in
+    its file or its record, so a trade is never dropped for carrying an old stamp;
+    the state of an id is released a window after its first copy.
     """
     trades = read_landing(spark, landing, TRADES, files_per_batch)
-    unique = (trades.withColumn("_arrival", landing_time())
+    unique = (trades.withColumn("_arrival", arrival_time())
               .withWatermark("_arrival", REDELIVERY_WINDOW)
               .dropDuplicatesWithinWatermark(["trade_id"])
               .drop("_arrival"))
