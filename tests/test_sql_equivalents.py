@@ -73,6 +73,7 @@ PAIRS = {
     "payload_rejects": (ingest.payload_rejects, ingest_sql.PAYLOAD_REJECTS_SQL),
     "daily_fact_history": (history.daily_fact_history, history_sql.DAILY_FACT_HISTORY_SQL),
     "daily_history_as_of": (history.daily_history_as_of, history_sql.DAILY_HISTORY_AS_OF_SQL),
+    "daily_fact_changes": (history.daily_fact_changes, history_sql.DAILY_FACT_CHANGES_SQL),
 }
 
 SCALES = ["sf0.01", "odd"]

@@ -59,6 +59,7 @@ JOBS = {
     "intraday_fact_history": history.intraday_fact_history,
     "forecast_history": history.forecast_history,
     "daily_history_as_of": history.daily_history_as_of,
+    "daily_fact_changes": history.daily_fact_changes,
     "daily_history_replay": history.daily_history_replay,
     "market_index_forecast": market.market_index_forecast,
     "snapshot_windows": market.snapshot_windows,

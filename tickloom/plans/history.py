@@ -80,6 +80,38 @@ def daily_history_as_of(spark: SparkSession, root: str, at=HISTORY_READ_POINT) -
     return as_of_view(history, at).select(*DAILY_FACT_COLUMNS, "valid_from")
 
 
+COMPARED_COLUMNS = DAILY_FACT_COLUMNS[2:9]
+# The two moments between which the sample lists changes.
+CHANGES_BETWEEN = ("2025-01-15 00:00:00", NIGHTLY_AS_OF)
+
+
+def changes_between(history: DataFrame, earlier, later) -> DataFrame:
+    """What to add, change and remove in a copy of the daily fact as of ``earlier`` to bring it to ``later``.
+
+    Both states are stacked and grouped by key once, instead of being joined.
+    """
+    def state(at, is_later: bool) -> DataFrame:
+        valid = as_of_view(history, at).select(*models.DAILY_KEY, "valid_from", "scd_id", *COMPARED_COLUMNS)
+        return greatest_per_key(valid, models.DAILY_KEY, ["valid_from", "scd_id"]).withColumn("is_later", F.lit(is_later))
+
+    def of(is_later: bool) -> Column:
+        return F.max(F.when(F.col("is_later") == is_later, F.struct(*COMPARED_COLUMNS)))
+
+    both = state(earlier, False).unionByName(state(later, True)).groupBy(*models.DAILY_KEY).agg(
+        of(False).alias("old"), of(True).alias("new"))
+    differing = F.array_compact(F.array(*(
+        F.when(~F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")), F.lit(name)) for name in COMPARED_COLUMNS)))
+    kind = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(F.size(differing) > 0, "changed")
+    return both.withColumn("change_type", kind).filter("change_type is not null").select(
+        *models.DAILY_KEY, "change_type", F.when(F.col("change_type") == "changed", differing).alias("changed_columns"),
+        *(F.col(f"new.{name}").alias(name) for name in COMPARED_COLUMNS))
+
+
+def daily_fact_changes(spark: SparkSession, root: str, moments=CHANGES_BETWEEN) -> DataFrame:
+    """What changed in the daily fact between two moments, from its version history."""
+    return changes_between(read_table(spark, root, "daily_history"), *moments)
+
+
 # ------------------------------------------------------------------ replay
 
 def _run_of(t: Column, first_day: str, last_day: str, run_seconds: int) -> Column:

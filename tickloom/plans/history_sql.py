@@ -13,6 +13,25 @@ WHERE valid_from <= TIMESTAMP '2025-06-01 00:00:00'
   AND (valid_to IS NULL OR valid_to > TIMESTAMP '2025-06-01 00:00:00')
 """
 
+_COMPARED = ["open_price_usd", "high_price_usd", "low_price_usd", "close_price_usd", "volume",
+             "fear_greed_value", "fear_greed_label"]
+_STATE = """(SELECT * FROM daily_history
+  WHERE valid_from <= TIMESTAMP '{0}' AND (valid_to IS NULL OR valid_to > TIMESTAMP '{0}')
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY symbol, trade_date ORDER BY valid_from DESC, scd_id DESC) = 1)"""
+_DIFFERING = ", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in _COMPARED)
+
+DAILY_FACT_CHANGES_SQL = f"""
+WITH a AS {_STATE.format('2025-01-15 00:00:00')}, b AS {_STATE.format('2026-03-01 00:00:00')},
+d AS (SELECT COALESCE(a.symbol, b.symbol) AS symbol, COALESCE(a.trade_date, b.trade_date) AS trade_date,
+             CASE WHEN a.symbol IS NULL THEN 'added' WHEN b.symbol IS NULL THEN 'removed' ELSE 'changed' END
+               AS change_type,
+             LIST_FILTER([{_DIFFERING}], lambda x: x IS NOT NULL) AS names, {", ".join("b." + c for c in _COMPARED)}
+      FROM a FULL JOIN b ON a.symbol = b.symbol AND a.trade_date = b.trade_date)
+SELECT symbol, trade_date, change_type, CASE WHEN change_type = 'changed' THEN names END AS changed_columns,
+       {", ".join(_COMPARED)}
+FROM d WHERE change_type != 'changed' OR LEN(names) > 0
+"""
+
 # Version ids: md5 of key, start and run clock joined by '|' (timestamps as
 # 'YYYY-MM-DD HH:MM:SS[.ffffff]' with trailing zeros of the fraction dropped).
 _TS_TEXT = ("rtrim(rtrim(strftime({c}, '%Y-%m-%d %H:%M:%S.%f'), '0'), '.')")
