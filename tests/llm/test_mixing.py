@@ -1,5 +1,8 @@
 """Mixing rates: the expected token totals of the domains match the target weights."""
 
+import warnings
+
+import numpy as np
 import pytest
 from helpers import documents
 from pyspark.sql import functions as F
@@ -47,6 +50,41 @@ def test_domains_beyond_the_limit_are_raised_too(spark):
     assert min(found[name]["rate"] for name in "cde") > 2 * max(found[name]["rate"] for name in "ab")
 
 
+def _made_up_posteriors(spark, shares, repeats):
+    """Documents of two domains: ``repeats[i]`` with the posterior ``shares[i]`` for the first one."""
+    rows = [(100 + 7 * (n % 11), [share, 1 - share]) for share, count in zip(shares, repeats) for n in range(count)]
+    return spark.createDataFrame(rows, "tokens long, posterior array<double>"), mixing.DomainModel(["a", "b"], [], [])
+
+
+@pytest.mark.parametrize("share", [0.8, 0.6, 0.52])
+def test_domains_that_are_hard_to_tell_apart_reach_their_targets(spark, share):
+    described, model = _made_up_posteriors(spark, [share, 1 - share], [1000, 100])
+    with warnings.catch_warnings():
+        warnings.simplefilter("error", UserWarning)
+        rows = mixing.fit_rates(described, model, mixing.flattened_weights).collect()
+    tokens, posterior = np.array([r.tokens for r in rows]), np.array([r.posterior for r in rows])
+    present = tokens @ posterior
+    wanted = present ** 0.7 * max(present ** 0.3)
+    # The rates nearest to 1 that meet the targets, from a dense solver.
+    spread = np.sqrt(tokens)[:, None] * posterior
+    dense = 1 + np.linalg.lstsq(spread.T, wanted - present, rcond=None)[0] / np.sqrt(tokens)
+    assert dense.min() > 0
+    assert [r.rate for r in rows] == pytest.approx(dense, abs=1e-6)
+
+
+def test_rates_stop_at_zero_and_unreachable_targets_are_reported(spark):
+    # Without negative rates, nine tenths of "b" need texts of "a" to go altogether.
+    described, model = _made_up_posteriors(spark, [0.95, 0.6, 0.05], [300, 50, 30])
+    rated = mixing.fit_rates(described, model, lambda totals: [0.1, 0.9])
+    total = [F.sum(F.col("rate") * F.col("tokens") * F.col("posterior")[i]) for i in range(2)]
+    a, b = rated.agg(*total).first()
+    assert b / (a + b) == pytest.approx(0.9, abs=0.002)
+    assert rated.agg(F.min("rate")).first()[0] == 0
+    with pytest.warns(UserWarning, match="misses a domain's target"):
+        rated = mixing.fit_rates(described, model, lambda totals: [0.01, 0.99])
+    assert rated.filter("rate < 0 or rate is null").count() == 0
+
+
 def test_odd_rows(spark, data_dir):
     docs = documents(spark)
     untaught = mixing.train(docs, domain="lang")

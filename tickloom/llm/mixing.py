@@ -5,13 +5,17 @@ labelled rows gives each document a posterior over the domains, from how often
 it holds some telling letter groups.  Nonnegative rates then say how often each
 document is taken.  They minimise the squared relative differences between
 expected and wanted domain totals, by projected gradient steps.  A step needs
-one sum per domain, so nothing but these sums reaches the driver.
+one sum per domain, so nothing but these sums (and, once, one per pair of
+domains) reaches the driver.
 
 Beyond a number of domains, the rarer ones are told apart from the common ones but
 not from each other: they share one posterior, whose target is the sum of theirs.
 
-Domains differ in size, so differences are taken relative to a domain's total.
-With that scale a step of length 1 never overshoots.
+Domains differ in size and share documents, so differences are weighted by the
+inverse of the domains' overlaps (the tokens that each pair of them shares).  With
+that scale a step of length 1 never overshoots, and one step is enough unless a
+rate would fall below 0.  Targets that no nonnegative rates reach are approached as
+closely as possible, with a warning that says how much is missing.
 
 Defined results: NULL and empty texts have no tokens and the same posterior for
 every domain; without labelled rows there is no domain, and every rate is 1.
@@ -20,12 +24,14 @@ Columns named ``tokens``, ``posterior`` or ``rate`` in the input are replaced.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
 from math import log
 from operator import add
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +42,8 @@ OVERLAP = 4.0
 BYTES_PER_TOKEN = 4
 #: Name of the domain that stands for all the rarer ones.
 RARER = "(rarer domains)"
+#: After so many steps the rates are stored, and the fit ends if it no longer gains.
+STEPS_BETWEEN_STORES = 15
 
 
 @dataclass
@@ -125,35 +133,54 @@ def _targets(model: DomainModel, weights: Callable[[list[float]], list[float]],
     return [*each[:len(totals) - 1], sum(each[len(totals) - 1:])]
 
 
+def _overlaps(rows: DataFrame, count: int) -> np.ndarray:
+    """The tokens that each pair of domains shares; a domain's row adds up to its total."""
+    pairs = [(i, j) for i in range(count) for j in range(i, count)]
+    sums = rows.agg(*(F.sum(F.col("tokens") * F.col("posterior")[i] * F.col("posterior")[j]) for i, j in pairs)).first()
+    shared = np.zeros((count, count))
+    for (i, j), tokens in zip(pairs, sums):
+        shared[i, j] = shared[j, i] = tokens or 0.0
+    return shared
+
+
 def fit_rates(described: DataFrame, model: DomainModel, weights: Callable[[list[float]], list[float]],
-              tolerance: float = 1e-3, max_steps: int = 60) -> DataFrame:
+              tolerance: float = 1e-3, max_steps: int = 300) -> DataFrame:
     """Add ``rate``, how often to take each document, to the rows of ``describe``.
 
-    ``weights`` gives the domains' target weights from their present token
-    totals, with the rarer domains last and one by one.  The mix is as small as it can be without taking less of any domain
-    than there is.
+    ``weights`` gives the domains' target weights from their present token totals,
+    with the rarer domains last and one by one.  The mix is as small as it can be
+    without taking less of any domain than there is.  Each domain's total ends within
+    ``tolerance`` of its target, relative to what there is of the domain; if it
+    doesn't, a warning gives the largest difference.
     """
     rows = store(described.drop("rate"), "mixing")
     count = len(model.domains)
-
-    def totals(rate: Column) -> list[float]:
-        sums = rows.agg(*(F.sum(rate * F.col("tokens") * F.col("posterior")[i]) for i in range(count))).first()
-        return [x or 0.0 for x in sums]
-
-    rate = F.lit(1.0)
-    present = totals(rate) if count else []
-    if not any(present):
-        return rows.withColumn("rate", rate)
-    wanted = [w if t else 0.0 for w, t in zip(_targets(model, weights, present), present)]
-    size = max(t / w for t, w in zip(present, wanted) if w)
-    reached = present
-    for _ in range(max_steps):
-        missing = [(size * w - r) / t if t else 0.0 for w, r, t in zip(wanted, reached, present)]
-        if max(map(abs, missing)) <= tolerance:
+    shared = _overlaps(rows, count) if count else np.zeros((0, 0))
+    present = shared.sum(axis=1)
+    if not present.any():
+        return rows.withColumn("rate", F.lit(1.0))
+    known = present > 0
+    wanted = np.where(known, _targets(model, weights, present.tolist()), 0.0)
+    wanted *= max(present[wanted > 0] / wanted[wanted > 0])
+    scale = np.linalg.pinv(shared, rcond=1e-9, hermitian=True)
+
+    rate, reached, before = F.lit(1.0), present, np.inf
+    for step in range(1, max_steps + 1):
+        missing = wanted - reached
+        if max(abs(missing[known]) / present[known]) <= tolerance:
             break
-        change = reduce(add, (F.col("posterior")[i] * x for i, x in enumerate(missing)))
+        change = reduce(add, (F.col("posterior")[i] * float(x) for i, x in enumerate(scale @ missing)))
         rate = F.greatest(F.lit(0.0), rate + change)
-        reached = totals(rate)
+        if step % STEPS_BETWEEN_STORES == 0:
+            left = missing @ scale @ missing
+            if left > 0.99 * before:
+                break
+            rows, rate, before = store(rows.withColumn("rate", rate), "mixing"), F.col("rate"), left
+        sums = rows.agg(*(F.sum(rate * F.col("tokens") * F.col("posterior")[i]) for i in range(count))).first()
+        reached = np.array(sums, dtype=float)
+    left = max(abs(wanted - reached)[known] / present[known])
+    if left > tolerance:
+        warnings.warn(f"the mix misses a domain's target by {left:.2%} of the domain's tokens", stacklevel=2)
     return rows.withColumn("rate", rate)
 
 
