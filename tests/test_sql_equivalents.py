@@ -7,7 +7,7 @@ import pytest
 from compare import diff, duck
 from tickloom.plans import (
     analysis, analysis_sql, history, history_sql, ingest, ingest_sql, jobs, market, market_sql,
-    quality_jobs, quality_sql, sql_equivalents as S, trades, trades_sql,
+    quality_jobs, quality_sql, risk, risk_sql, sql_equivalents as S, trades, trades_sql,
 )
 
 PAIRS = {
@@ -62,6 +62,9 @@ PAIRS = {
     "snapshot_windows": (market.snapshot_windows, market_sql.SNAPSHOT_WINDOWS_SQL),
     "price_of_record": (market.price_of_record, market_sql.PRICE_OF_RECORD_SQL),
     "sentiment_lead_lag": (market.sentiment_lead_lag, market_sql.SENTIMENT_LEAD_LAG_SQL),
+    "forecast_price_ranges": (risk.forecast_price_ranges, risk_sql.FORECAST_PRICE_RANGES_SQL),
+    "snapshot_staleness": (risk.snapshot_staleness, risk_sql.SNAPSHOT_STALENESS_SQL),
+    "symbol_correlations": (risk.symbol_correlations, risk_sql.SYMBOL_CORRELATIONS_SQL),
     "load_daily_prices": (ingest.load_daily_prices, ingest_sql.LOAD_DAILY_PRICES_SQL),
     "backfill_daily_prices": (ingest.backfill_daily_prices, ingest_sql.BACKFILL_DAILY_PRICES_SQL),
     "daily_prices_as_of": (ingest.daily_prices_as_of, ingest_sql.DAILY_PRICES_AS_OF_SQL),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tickloom.plans import (
-    analysis, classifier, history, ingest, jobs, market, quality_jobs, schedule, trades, walk_forward,
+    analysis, classifier, history, ingest, jobs, market, quality_jobs, risk, schedule, trades, walk_forward,
 )
 
 JOBS = {
@@ -66,6 +66,9 @@ JOBS = {
     "price_of_record": market.price_of_record,
     "sentiment_lead_lag": market.sentiment_lead_lag,
     "return_spread_by_range": market.return_spread_by_range,
+    "forecast_price_ranges": risk.forecast_price_ranges,
+    "snapshot_staleness": risk.snapshot_staleness,
+    "symbol_correlations": risk.symbol_correlations,
     "scheduled_runs": schedule.scheduled_runs,
     "direction_classifier": classifier.direction_classifier,
     "classifier_accuracy": classifier.classifier_accuracy,
