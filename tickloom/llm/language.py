@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.text import column, map_texts, utf8_blocks
+from tickloom.llm.text import BLOCK_BYTES, column, map_texts, utf8_blocks
 
 BUCKET_BITS = 15
 UNDETERMINED = "und"
@@ -89,6 +89,33 @@ def gram_buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return buckets[inside], first
 
 
+def gram_pieces(data: np.ndarray, offsets: np.ndarray, block_bytes: int
+                ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``gram_buckets`` of a block; a text longer than a block comes in pieces."""
+    if len(data) <= block_bytes:
+        yield gram_buckets(data, offsets)
+        return
+    for start in range(0, len(data), block_bytes):
+        piece = data[start:start + block_bytes + 3]  # the 4-grams that start in the block end 3 bytes later
+        yield gram_buckets(piece, np.array([0, len(piece)]))
+
+
+def weighted_grams(data: np.ndarray, offsets: np.ndarray, block_bytes: int
+                   ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashed 4-grams of a block, how often each counts, and the first gram of each text.
+
+    A text longer than a block has each hash once, so memory doesn't grow with its length.
+    """
+    if len(data) <= block_bytes:
+        buckets, starts = gram_buckets(data, offsets)
+        return buckets, np.ones(len(buckets), dtype=np.float32), starts
+    counts = np.zeros(1 << BUCKET_BITS)
+    for buckets, _ in gram_pieces(data, offsets, block_bytes):
+        counts += np.bincount(buckets, minlength=len(counts))
+    found = np.flatnonzero(counts)
+    return found, counts[found].astype(np.float32), np.array([0, len(found)])
+
+
 def train(labelled: DataFrame, max_documents: int = 12_000, least_each: int = 20) -> LanguageModel:
     """Learn one model per language from ``labelled`` (text, lang).
 
@@ -108,10 +135,10 @@ def train(labelled: DataFrame, max_documents: int = 12_000, least_each: int = 20
         for batch in batches:
             codes = pc.index_in(batch.column(1), pa.array(languages)).to_numpy(zero_copy_only=False)
             for first, end, data, offsets in utf8_blocks(pc.utf8_lower(column(batch, "text"))):
-                buckets, starts = gram_buckets(data, offsets)
-                key = np.repeat(codes[first:end].astype(np.int64), np.diff(starts)) << BUCKET_BITS
-                key, n = np.unique(key + buckets, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], names=["key", "n"])
+                for buckets, starts in gram_pieces(data, offsets, BLOCK_BYTES):
+                    key = np.repeat(codes[first:end].astype(np.int64), np.diff(starts)) << BUCKET_BITS
+                    key, n = np.unique(key + buckets, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], names=["key", "n"])
 
     sample = rows.sampleBy("lang", shares, seed=7).repartition(8)
     totals = map_texts(sample, count, "key long, n long").groupBy("key").agg(
@@ -166,13 +193,15 @@ def fit_proportions(likelihoods: np.ndarray, weights: np.ndarray, rounds: int =
     return share, float(weights @ np.log(likelihoods @ share))
 
 
-def select_languages(model: LanguageModel, buckets: np.ndarray, best: int, penalty: float
+def select_languages(model: LanguageModel, buckets: np.ndarray, times: np.ndarray, best: int, penalty: float
                      ) -> tuple[np.ndarray, float]:
     """Proportions over the language set that wins by penalised likelihood, grown from ``best``.
 
-    Also returns the log-likelihood that the set adds to that of ``best`` alone.
+    ``times`` is how often each of ``buckets`` counts.  Also returns the
+    log-likelihood that the set adds to that of ``best`` alone.
     """
-    grams, weights = np.unique(buckets, return_counts=True)
+    grams, place = np.unique(buckets, return_inverse=True)
+    weights = np.bincount(place, times)
     own = model.log_probabilities[grams, best].astype(np.float64)
     likelihoods = np.ones((len(grams), 1))  # relative to the language ``best``
     chosen, shares, reached = [best], np.ones(1), 0.0
@@ -214,7 +243,8 @@ def is_known(model: LanguageModel, proportions: np.ndarray, likelihood: np.ndarr
     return typical - likelihood / grams <= allowed * np.maximum(typical - random, 1)
 
 
-def identify(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def identify(model: LanguageModel, texts: pa.Array, block_bytes: int = BLOCK_BYTES
+             ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Code of each text's main language (-1: undetermined), its score from 0 to 1, and if it is known.
 
     The score is the language's share of the text times the chance that it
@@ -223,31 +253,33 @@ def identify(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndar
     codes, scores, known = np.full(len(texts), -1), np.zeros(len(texts)), np.ones(len(texts), dtype=bool)
     if not model.languages:
         return codes, scores, known
-    for first, end, data, offsets in utf8_blocks(pc.utf8_lower(texts)):
-        buckets, starts = gram_buckets(data, offsets)
-        counts = np.diff(starts)
-        rows = np.flatnonzero(counts)
+    for first, _, data, offsets in utf8_blocks(pc.utf8_lower(texts), block_bytes):
+        buckets, times, starts = weighted_grams(data, offsets, block_bytes)
+        rows = np.flatnonzero(np.diff(starts))
         if not len(rows):
             continue
-        totals = np.concatenate([np.add.reduceat(logs, starts[rows], axis=0, dtype=np.float64)
+        counts = np.add.reduceat(times, starts[rows], dtype=np.float64)
+        totals = np.concatenate([np.add.reduceat(logs * times[:, None], starts[rows], axis=0, dtype=np.float64)
                                  for _, logs in _look_up(model, buckets)], axis=1)
         best = totals.argmax(axis=1)
-        own = model.log_probabilities[buckets, np.repeat(best, counts[rows])][:, None]
-        gains = np.max([np.add.reduceat(np.exp(logs - own), starts[rows], axis=0, dtype=np.float64).max(axis=1)
-                        for _, logs in _look_up(model, buckets)], axis=0) - counts[rows]
-        penalties = OVERLAP * (2 + np.log(counts[rows]))
+        own = model.log_probabilities[buckets, np.repeat(best, np.diff(starts)[rows])][:, None]
+        gains = np.max([np.add.reduceat(np.exp(logs - own) * times[:, None], starts[rows], axis=0,
+                                        dtype=np.float64).max(axis=1)
+                        for _, logs in _look_up(model, buckets)], axis=0) - counts
+        penalties = OVERLAP * (2 + np.log(counts))
         rival = np.exp((totals - totals.max(axis=1, keepdims=True)) / OVERLAP)
         score = 1 / rival.sum(axis=1)
         likelihood, proportions = totals.max(axis=1), np.zeros(totals.shape)
         proportions[np.arange(len(rows)), best] = 1
         for i in np.flatnonzero(gains > penalties):
-            own_grams = buckets[starts[rows[i]]:starts[rows[i]] + counts[rows[i]]]
-            proportions[i], added = select_languages(model, own_grams, int(best[i]), float(penalties[i]))
+            grams = slice(starts[rows[i]], starts[rows[i] + 1])
+            proportions[i], added = select_languages(
+                model, buckets[grams], times[grams], int(best[i]), float(penalties[i]))
             likelihood[i] += added
             best[i] = proportions[i].argmax()
             score[i] = proportions[i, best[i]] * max(score[i], 1 / len(model.languages))
         codes[first + rows], scores[first + rows] = best, score
-        known[first + rows] = is_known(model, proportions, likelihood, counts[rows])
+        known[first + rows] = is_known(model, proportions, likelihood, counts)
     # Texts too short for a 4-gram get the commonest language.
     has_letter = _has_letter(texts)
     short = has_letter & (codes < 0)

@@ -8,13 +8,14 @@ shingle; a text without words has an empty set.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 
 from tickloom.llm.text import (
-    SPACE_BYTES, byte_table, find_words, lower_ascii_table, mix, span_hashes, utf8_blocks,
+    BLOCK_BYTES, SPACE_BYTES, byte_table, find_words, lower_ascii_table, mix, span_hashes, word_blocks,
 )
 
 _IS_WORD = byte_table(SPACE_BYTES, inverted=True)
@@ -22,25 +23,41 @@ _LOWER = lower_ascii_table()
 _STEP = np.uint64(0xD1342543DE82EF95)
 
 
-def shingle_sets(texts: pa.Array, words_each: int
+def _word_hashes(texts: pa.Array, block_bytes: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield (first row, hash of each word, first word of each row) for runs of whole texts.
+
+    A text longer than a block is read piece by piece, and only its words' hashes are held whole.
+    """
+    for first, pieces in groupby(word_blocks(texts, _IS_WORD, block_bytes), itemgetter(0)):
+        hashes = []
+        for _, data, offsets in pieces:
+            data = _LOWER[data]
+            words = find_words(data, offsets, _IS_WORD)
+            hashes.append(span_hashes(data, words.start, words.end))
+        if len(hashes) == 1:
+            yield first, hashes[0], words.first_of_row
+        else:
+            whole = np.concatenate(hashes)
+            yield first, whole, np.array([0, len(whole)])
+
+
+def shingle_sets(texts: pa.Array, words_each: int, block_bytes: int = BLOCK_BYTES
                  ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield (first row, end row, hashes, row offsets): each row's distinct hashes in ascending order."""
-    for first, end, data, offsets in utf8_blocks(texts):
-        data = _LOWER[data]
-        words = find_words(data, offsets, _IS_WORD)
-        counts = np.diff(words.first_of_row)
-        hashes = np.append(span_hashes(data, words.start, words.end), np.zeros(words_each, np.uint64))
+    for first, words, first_of_row in _word_hashes(texts, block_bytes):
+        counts = np.diff(first_of_row)
+        hashes = np.append(words, np.zeros(words_each, np.uint64))
         # Hashes of the next 1, 2, ... words; a short text takes the one that covers all of it.
-        rolled = hashes[:len(words.start)].copy()
+        rolled = words
         short = counts < words_each
-        own = {1: rolled[words.first_of_row[:-1][counts == 1]]}
+        own = {1: rolled[first_of_row[:-1][counts == 1]]}
         for size in range(2, words_each + 1):
             rolled = mix(rolled * _STEP + hashes[size - 1:size - 1 + len(rolled)])
-            own[size] = rolled[words.first_of_row[:-1][counts == size]]
+            own[size] = rolled[first_of_row[:-1][counts == size]]
         sizes = np.where(short, np.minimum(counts, 1), counts - words_each + 1)
         stops = np.append(0, np.cumsum(sizes))
         starts_in_row = np.arange(stops[-1]) - np.repeat(stops[:-1], sizes)
-        sets = rolled[np.repeat(words.first_of_row[:-1], sizes) + starts_in_row]
+        sets = rolled[np.repeat(first_of_row[:-1], sizes) + starts_in_row]
         for size in range(1, words_each):
             sets[stops[:-1][counts == size]] = own[size]
         for a, b in zip(stops[:-1].tolist(), stops[1:].tolist()):
@@ -48,7 +65,7 @@ def shingle_sets(texts: pa.Array, words_each: int
         new = np.ones(len(sets), dtype=bool)
         new[1:] = sets[1:] != sets[:-1]
         new[stops[:-1][sizes > 0]] = True
-        yield first, end, sets[new], np.append(0, np.cumsum(new))[stops]
+        yield first, first + len(counts), sets[new], np.append(0, np.cumsum(new))[stops]
 
 
 def set_ids(sets: np.ndarray, offsets: np.ndarray) -> np.ndarray:

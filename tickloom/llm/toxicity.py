@@ -15,6 +15,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.text import byte_table, column, find_words, map_texts, span_hashes, utf8_blocks
+from tickloom.llm.text import BLOCK_BYTES, byte_table, column, find_words, map_texts, span_hashes, word_blocks
 
 BUCKET_BITS = 18
 WORD_STARTS = (4, 6, 8)
@@ -39,20 +41,34 @@ class ToxicityModel:
     intercept: float
 
 
-def word_starts(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Yield (first row, end row, row of each feature, feature) with a text's features once each."""
+def _count_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct (row, hashed word start) keys of a block, how often each comes, and the words of each row."""
+    words = find_words(data, offsets, _LETTERS)
+    keys = []
+    for size in WORD_STARTS:
+        hashes = span_hashes(data, words.start, np.minimum(words.start + size, words.end))
+        keys.append(words.row << BUCKET_BITS | (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64))
+    return *np.unique(np.concatenate(keys), return_counts=True), np.diff(words.first_of_row)
+
+
+def word_starts(texts: pa.Array, block_bytes: int = BLOCK_BYTES
+                ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Yield (first row, end row, row of each feature, feature) with a text's features once each.
+
+    A text longer than a block is counted piece by piece.
+    """
     mask = (1 << BUCKET_BITS) - 1
-    for first, end, data, offsets in utf8_blocks(pc.utf8_lower(texts)):
-        words = find_words(data, offsets, _LETTERS)
-        keys = []
-        for size in WORD_STARTS:
-            hashes = span_hashes(data, words.start, np.minimum(words.start + size, words.end))
-            keys.append(words.row << BUCKET_BITS | (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64))
-        keys, counts = np.unique(np.concatenate(keys), return_counts=True)
+    for first, pieces in groupby(word_blocks(pc.utf8_lower(texts), _LETTERS, block_bytes), itemgetter(0)):
+        keys, counts, sizes = _count_starts(*next(pieces)[1:])
+        for _, data, offsets in pieces:
+            more_keys, more_counts, more_words = _count_starts(data, offsets)
+            keys, place = np.unique(np.append(keys, more_keys), return_inverse=True)
+            counts = np.bincount(place, np.append(counts, more_counts)).astype(np.int64)
+            sizes = sizes + more_words
         rows, starts = keys >> BUCKET_BITS, keys & mask
-        dense = (counts > 1) & (counts * DENSE_WORDS >= np.diff(words.first_of_row)[rows])
+        dense = (counts > 1) & (counts * DENSE_WORDS >= sizes[rows])
         keys = np.unique(np.append(keys, rows[dense] << BUCKET_BITS | (starts[dense] * 0x9E3779B1 + 1) & mask))
-        yield first, end, keys >> BUCKET_BITS, keys & mask
+        yield first, first + len(sizes), keys >> BUCKET_BITS, keys & mask
 
 
 def _features(sample: DataFrame) -> pa.Table:
