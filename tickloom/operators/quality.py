@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import as_of_literal
@@ -91,6 +91,23 @@ class Rule:
         return None
 
 
+#: Rules decided row by row, so that their failures can be counted in passing.
+ROW_RULES = ("not_null", "range", "ohlc")
+
+
+def watch_rows(df: DataFrame, rules: list[Rule]) -> tuple[DataFrame, Observation]:
+    """``df`` that counts its rows and each row rule's failures while it is written.
+
+    After the write, the observation holds ``rows`` and one count per rule of
+    ``ROW_RULES``, in their order, as ``rule_0``, ``rule_1`` and so on.  No second
+    scan is needed.  Watch the outermost plan of a write: a stage below a shuffle
+    may run again after a lost executor and would then count its rows twice.
+    """
+    seen = Observation()
+    counts = [r.failure_count().alias(f"rule_{i}") for i, r in enumerate(r for r in rules if r.rule in ROW_RULES)]
+    return df.observe(seen, F.count(F.lit(1)).alias("rows"), *counts), seen
+
+
 def _entry(r: Rule, failures: Column) -> Column:
     return F.struct(F.lit(r.relation).alias("relation"), F.lit(r.rule).alias("rule"),
                     F.lit(r.column_name).alias("column_name"),
@@ -109,7 +126,7 @@ def rule_report(df: DataFrame, rules: list[Rule]) -> DataFrame:
     (distributed by value, never gathered into one task).
     """
     uniques = [r for r in rules if r.rule == "unique"]
-    counted = [r for r in rules if r.rule in ("not_null", "range", "ohlc")]
+    counted = [r for r in rules if r.rule in ROW_RULES]
     distinct = [r for r in rules if r.rule == "accepted_values"]
     if len(uniques) > 1:
         raise ValueError("one uniqueness rule per relation")

@@ -177,7 +177,9 @@ def nightly_model_build(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF,
     relations read them from there; a skipped table keeps its last version.
     Test failures are
     recorded, not raised.  Only the per-test failure counts (a few numbers)
-    come back to the driver to decide what to build next.
+    come back to the driver to decide what to build next.  A table's row rules
+    are counted while it is written, so it is scanned again only for unique and
+    accepted values.
     """
     rel = {name: current_table(spark, root, name, location) for name in RAW_TABLES}
     ok: dict[str, bool] = {}
@@ -190,17 +192,22 @@ def nightly_model_build(spark: SparkSession, root: str, as_of=NIGHTLY_AS_OF,
         if not all(i in built and ok.get(i, False) for i in inputs):
             results.append((name, "skipped", None, None))
             continue
-        df = define(name, rel, as_of)
+        df, rules, failed = define(name, rel, as_of), TEST_SUITE[name], 0
         if name.endswith("_clean"):
             df.createOrReplaceTempView(name)
             df = spark.table(name)
+            rows = df.count()
         else:
-            df = publish(df, spark, name, location)
+            watched, seen = q.watch_rows(df, rules)
+            df = publish(watched, spark, name, location)
             df.createOrReplaceTempView(name)
+            counts = seen.get
+            rows = counts.pop("rows")
+            failed = sum(failures > 0 for failures in counts.values())
+            rules = [r for r in rules if r.rule not in q.ROW_RULES]
         rel[name] = df
-        report = q.rule_report(df, TEST_SUITE[name])
-        failed = report.filter(F.col("status") == "fail").count()
+        failed += q.rule_report(df, rules).filter(F.col("status") == "fail").count()
         ok[name] = failed == 0
         built.add(name)
-        results.append((name, "built", df.count(), int(failed)))
+        results.append((name, "built", rows, failed))
     return spark.createDataFrame(results, BUILD_SCHEMA)
