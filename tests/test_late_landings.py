@@ -82,3 +82,14 @@ def test_an_unfinished_base_is_not_read(spark, tmp_path):
     table.write(spark.createDataFrame([row], MARKET_SNAPSHOTS), 0)
     (tmp_path / "base" / "v=0").mkdir(parents=True)
     assert table.current().count() == 1
+
+
+def test_files_read_together_do_not_make_each_other_late(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    for day in (0, 10, 20, 30):
+        row = (day, "ABCD-USD", NOON + dt.timedelta(days=day), 1.0 + day, 1.0, True, NOON)
+        spark.createDataFrame([row], TRADES).coalesce(1).write.mode("append").parquet(landing)
+        time.sleep(0.01)
+    live = trades.stream_trade_daily_bars(spark, landing, str(tmp_path / "bars"), str(tmp_path / "state"), 4)
+    assert live.current().count() == 4
+    assert trades.read_late_trades(spark, str(tmp_path / "bars")).count() == 0

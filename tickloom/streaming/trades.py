@@ -8,6 +8,8 @@ still arrive.
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,19 +79,24 @@ def _rebuild_late_days(spark: SparkSession, landing: str, table: KeyedDeltaTable
 
     def batch(df: DataFrame, batch_id: int) -> None:
         day = F.unix_date(F.to_date("ts"))
-        files = df.groupBy("_file").agg(F.max(day).alias("day")).orderBy(F.desc("day"), "_file").limit(2).collect()
-        before = None
+        files = df.groupBy("_file", "_written").agg(F.max(day).alias("day")).orderBy("_written").collect()
+        newest = None
         if batch_id:
-            before = spark.read.schema("day int").parquet(f"{table.path}/newest_day/{batch_id - 1}").first()["day"]
-        newest = max((d for d in (before, *(f["day"] for f in files)) if d is not None), default=None)
+            newest = spark.read.schema("day int").parquet(f"{table.path}/newest_day/{batch_id - 1}").first()["day"]
+        # A trade is late by the days in earlier files only, as its own file is read at once.
+        # Of files written at the same moment, each may have been read first.
+        earlier = []
+        for _, tied in groupby(files, key=lambda f: f["_written"]):
+            tied = list(tied)
+            for file in tied:
+                days = [newest, *(f["day"] for f in tied if f is not file)]
+                earlier.append((file["_file"], max((d for d in days if d is not None), default=None)))
+            newest = max(d for d in (newest, *(f["day"] for f in tied)) if d is not None)
         spark.createDataFrame([(newest,)], "day int").coalesce(1).write.mode("overwrite").parquet(
             f"{table.path}/newest_day/{batch_id}")
-        # A trade is late by the days in other files only, as its own file is read at once.
-        others = F.lit(before)
-        if len(files) > 1:
-            others = F.greatest(others, F.when(F.col("_file") == files[0]["_file"], files[1]["day"])
-                                .otherwise(files[0]["day"]))
-        late = df.filter(day <= others.cast("int") - LATENESS_DAYS).select(*TRADES.names)
+        before = df.sparkSession.createDataFrame(earlier, "_file string, _before int")
+        late = (df.join(F.broadcast(before), "_file")
+                .filter(day <= F.col("_before") - LATENESS_DAYS).select(*TRADES.names))
         if late.isEmpty():
             return
         late.write.mode("overwrite").parquet(f"{table.path}/late_trades/{batch_id}")
@@ -101,7 +108,9 @@ def _rebuild_late_days(spark: SparkSession, landing: str, table: KeyedDeltaTable
         days = landed.withColumn(date, F.to_date("ts")).join(touched, ["symbol", date], "left_semi")
         rebuilt.write(build(days).select(*table.schema.names), batch_id)
 
-    trades = read_landing(spark, landing, TRADES, files_per_batch).withColumn("_file", F.col("_metadata.file_path"))
+    trades = read_landing(spark, landing, TRADES, files_per_batch).select(
+        "*", F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_modification_time").alias("_written"))
     run_available(trades.writeStream.foreachBatch(once_per_batch(batch)), f"{checkpoint}/late_trades")
 
 
