@@ -93,3 +93,13 @@ def test_files_read_together_do_not_make_each_other_late(spark, tmp_path):
     live = trades.stream_trade_daily_bars(spark, landing, str(tmp_path / "bars"), str(tmp_path / "state"), 4)
     assert live.current().count() == 4
     assert trades.read_late_trades(spark, str(tmp_path / "bars")).count() == 0
+
+
+def test_a_batch_of_snapshots_writes_one_file_per_day(spark, tmp_path):
+    kline = '[[1, "1", "2", "1", "2", "5", 9, "9", 3, "1", "2", "0"]]'
+    polls = [(i, "ABCD-USD", NOON + dt.timedelta(days=i % 3), kline, '{"market_caps": [[1, 2]]}', NOON)
+             for i in range(60)]
+    spark.createDataFrame(polls, KLINE_POLLS).coalesce(1).write.parquet(str(tmp_path / "landing"))
+    loads.stream_snapshots(spark, *(str(tmp_path / name) for name in ("landing", "sink", "rejects", "state")))
+    assert loads.read_snapshot_sink(spark, str(tmp_path / "sink")).count() == 60
+    assert len(list((tmp_path / "sink").glob("batch_id=0/snapshot_date=*/*.parquet"))) == 3

@@ -21,6 +21,8 @@ from tickloom.streaming.common import (
 # Re-delivered landings are read within this much time of the first copy, which
 # must cover any stop of the stream.
 REDELIVERY_WINDOW = "14 days"
+# No file of a day's snapshots holds many more rows than this.
+ROWS_PER_FILE = 1_000_000
 APPLIED_AT, APPLIED_ID = "_applied_at", "_applied_id"
 
 
@@ -42,8 +44,11 @@ def _unique_arrivals(stream: DataFrame, id_col: str) -> DataFrame:
 
 def _write_snapshot_batch(decoded: DataFrame, sink: str, quarantine: str, batch_id: int) -> None:
     rows = p.snapshot_rows(decoded, _processing_time())
-    (rows.hint("rebalance", "snapshot_date").write.mode("overwrite")
-     .partitionBy("snapshot_date").parquet(f"{sink}/batch_id={batch_id}"))
+    # Plans inside a stream aren't adaptive and ignore rebalance hints: without a shuffle
+    # every task would write a file for every day.
+    files_per_day = 1 + decoded.count() // ROWS_PER_FILE
+    (rows.repartition("snapshot_date", F.pmod(F.xxhash64("poll_id"), F.lit(files_per_day)))
+     .write.mode("overwrite").partitionBy("snapshot_date").parquet(f"{sink}/batch_id={batch_id}"))
     rejects = decoded.filter(F.col("reason").isNotNull()).select(
         "poll_id", "symbol", "fetched_at", "landed_at", "reason")
     rejects.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
